@@ -1,0 +1,5 @@
+"""Reference SQL of the reports whose result plain SQL can state, keyed by report name."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
