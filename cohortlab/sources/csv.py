@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# What the reader returns for a quoted empty field, so that it stays distinct from a null; it is
+# turned back into the empty string right after the read.
+_EMPTY_MARK = "\u0000empty\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 _OPTIONS = {
@@ -43,7 +46,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 def _reader(spark: SparkSession):
     opts = dict(_OPTIONS)
     opts["multiLine"] = "true"
-    opts["emptyValue"] = ""
+    opts["emptyValue"] = _EMPTY_MARK
     opts["mode"] = "FAILFAST"
     return spark.read.options(**opts)
 
@@ -66,12 +69,15 @@ def read_csv(
         [declared[name] if name in declared else T.StructField(name, T.StringType()) for name in header]
     )
     df = _reader(spark).schema(file_schema).option("enforceSchema", "false").csv(path)
-    return df.select(
-        *[
-            F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+
+    def column(f: T.StructField):
+        if f.name not in header:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        return F.col(f.name)
+
+    return df.select(*[column(f) for f in schema.fields])
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
