@@ -26,6 +26,10 @@ from cohortlab.functions.distributions import normal_two_sided, student_t_two_si
 from cohortlab.functions.special import digamma, lgamma, trigamma
 
 
+# Distinct outcome values brought to the driver for the outcome-only terms of the NB2 likelihood.
+MAX_OUTCOME_VALUES = 200_000
+
+
 class FitError(RuntimeError):
     """The model has no estimates on this data; the message gives the reason."""
 
@@ -158,7 +162,7 @@ def _backend(design: DataFrame, y: str, xs: Sequence[str], local_rows: int) -> _
     if len(rows) <= local_rows:
         arr = np.array([[float(v) for v in r] for r in rows], dtype=float).reshape(len(rows), len(xs) + 2)
         return _Local(arr[:, 0], arr[:, 1 : 1 + len(xs)], arr[:, -1])
-    return _Distributed(table.persist(), y, xs, "_w", local_rows)
+    return _Distributed(table.persist(), y, xs, "_w", MAX_OUTCOME_VALUES)
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> np.ndarray:
@@ -386,11 +390,14 @@ def fit_logit(backend: _Backend, terms: Sequence[str]) -> Fit:
         raise FitError("outcome is not 0/1")
     if len(np.unique(ys)) < 2:
         raise FitError("perfect separation: the outcome takes one value")
-    b, ok = _newton(backend, np.zeros(p), _logit_terms, max_iter=100, tol=1e-10)
-    s = backend.sums(b, _logit_terms, [], ["h"], ["ll"])
-    if not ok or np.max(np.abs(b)) > 30 or s["ll"] > -1e-8:
-        raise FitError("perfect separation: the estimates do not converge")
-    cov = np.linalg.inv(s["h"])
+    try:
+        b, ok = _newton(backend, np.zeros(p), _logit_terms, max_iter=100, tol=1e-10)
+        s = backend.sums(b, _logit_terms, [], ["h"], ["ll"])
+        if not ok or np.max(np.abs(b)) > 30 or s["ll"] > -1e-8:
+            raise FitError("perfect separation: the estimates do not converge")
+        cov = np.linalg.inv(s["h"])
+    except np.linalg.LinAlgError as exc:
+        raise FitError("perfect separation: the information matrix is singular") from exc
     se = np.sqrt(np.diag(cov))
     return Fit("Logit", list(terms), b, cov, backend.n, _pvalues_normal(b, se), loglik=s["ll"])
 

@@ -33,7 +33,7 @@ def _norm(v, digits: int):
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(f"{float(v):.{digits}g}") + 0.0 if abs(v) < 2**53 else v
+        return float(v) if abs(v) < 2**53 else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
