@@ -262,4 +262,11 @@ def feedback_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def study_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole study and write every table; one row per table with status, rows and path."""
+    from cohortlab.plans.report import study_report as run
+
+    return run(_study(spark, source_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "Study", "read_csv", "EXTRACT", "EXTRACT_OPTIONAL", "annotations"}]

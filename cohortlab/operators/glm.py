@@ -38,12 +38,16 @@ class NumpyOps:
     exp = staticmethod(np.exp)
     log = staticmethod(np.log)
     log1p = staticmethod(np.log1p)
+    # log(1 + exp(x)) without overflow for large x.
+    softplus = staticmethod(lambda x: np.logaddexp(0.0, x))
 
 
 class SparkOps:
     exp = staticmethod(F.exp)
     log = staticmethod(F.log)
     log1p = staticmethod(F.log1p)
+    # log(1 + exp(x)) without overflow for large x.
+    softplus = staticmethod(lambda x: F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x))))
 
 
 TermFn = Callable[[object, object, type], dict]
@@ -378,8 +382,9 @@ def fit_gamma_log(backend: _Backend, terms: Sequence[str], max_iter: int = 100)
 
 
 def _logit_terms(eta, y, ops):
-    prob = 1.0 / (1.0 + ops.exp(-eta))
-    return {"g": y - prob, "h": prob * (1.0 - prob), "ll": y * eta - ops.log1p(ops.exp(eta))}
+    softplus = ops.softplus(eta)
+    prob = ops.exp(eta - softplus)
+    return {"g": y - prob, "h": prob * (1.0 - prob), "ll": y * eta - softplus}
 
 
 def fit_logit(backend: _Backend, terms: Sequence[str]) -> Fit:

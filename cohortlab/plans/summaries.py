@@ -17,15 +17,20 @@ def _rate(num: str, den: str):
 
 
 def arm_headline(rollup: DataFrame) -> DataFrame:
-    """Per arm: profiles, mean score, converters, and the median transfer count among converters."""
-    return (
-        rollup.groupBy("had_kyc_contact")
-        .agg(
-            F.count(F.lit(1)).alias("profiles"),
-            F.avg("ces_score").alias("mean_score"),
-            F.sum("converted").cast("bigint").alias("converters"),
-            F.median(F.when(F.col("converted") == 1, F.col("send_count"))).cast("double").alias("median_transfers"),
-        )
+    """Per arm (both always): profiles, mean score, converters, median transfer count among converters."""
+    cells = rollup.groupBy("had_kyc_contact").agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.avg("ces_score").alias("mean_score"),
+        F.sum("converted").cast("bigint").alias("converters"),
+        F.median(F.when(F.col("converted") == 1, F.col("send_count"))).cast("double").alias("median_transfers"),
+    )
+    grid = _domain(rollup.sparkSession, had_kyc_contact=[0, 1])
+    return grid.join(cells, "had_kyc_contact", "left").select(
+        "had_kyc_contact",
+        F.coalesce(F.col("profiles"), F.lit(0)).cast("bigint").alias("profiles"),
+        "mean_score",
+        F.coalesce(F.col("converters"), F.lit(0)).cast("bigint").alias("converters"),
+        "median_transfers",
     )
 
 

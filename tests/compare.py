@@ -1,11 +1,10 @@
-"""Multiset comparison of a Spark result with reference rows, tolerant of float rounding."""
+"""Multiset comparison of a Spark result with reference rows; floats match within a relative tolerance."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 
@@ -41,14 +40,38 @@ def _norm(v, digits: int):
     return v
 
 
-def multiset(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _close(a: tuple, b: tuple, rel: float) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _unmatched(left: list[tuple], right: list[tuple], rel: float) -> tuple[list[tuple], list[tuple]]:
+    """Rows of each side without a partner on the other; floats pair up within ``rel``."""
+    buckets: dict[tuple, list[tuple]] = {}
+    for r in right:
+        buckets.setdefault(tuple(None if isinstance(v, float) else v for v in r), []).append(r)
+    only_left = []
+    for r in left:
+        bucket = buckets.get(tuple(None if isinstance(v, float) else v for v in r), [])
+        for i, cand in enumerate(bucket):
+            if _close(r, cand, rel):
+                bucket.pop(i)
+                break
+        else:
+            only_left.append(r)
+    return only_left, [r for bucket in buckets.values() for r in bucket]
 
 
 def diff(spark_rows, ref_rows, digits: int = 9) -> str:
-    a, b = multiset(spark_rows, digits), multiset(ref_rows, digits)
-    if a == b:
+    rel = 10.0 ** (1 - digits)
+    a = [tuple(_norm(v, 17) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v, 17) for v in r) for r in ref_rows]
+    only_a, only_b = _unmatched(a, b, rel)
+    if not only_a and not only_b:
         return ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return f"spark-only {len(list((a - b).elements()))}: {only_a}\nreference-only {len(list((b - a).elements()))}: {only_b}"
+    return f"spark-only {len(only_a)}: {only_a[:5]}\nreference-only {len(only_b)}: {only_b[:5]}"

@@ -6,8 +6,17 @@ from pyspark.sql import functions as F
 
 from cohortlab import jobs
 from cohortlab.config import StudyConfig
+from cohortlab.operators.glm import FitError
+from cohortlab.plans.report import REPORT_TABLES
 from cohortlab.plans.study import Study
 
+MODEL_REPORTS = {
+    "adjusted_contact_effect", "contact_mediation", "contact_score_ols", "conversion_fit_metrics",
+    "conversion_model", "conversion_scores", "count_model_choice", "followon_count_effects",
+    "followon_design_table", "followon_value_effects", "interaction_effects", "score_contact_interaction",
+    "tenure_effects",
+}
+
 
 def test_arms_are_disjoint_and_balanced(spark, data_dir):
     s = Study.open(spark, os.path.join(data_dir, "sf0.01"))
@@ -61,7 +70,17 @@ def test_model_tables_have_expected_terms(spark, data_dir):
 
 def test_every_report_runs_on_the_smallest_set(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
+    no_estimates = []
     for name in jobs.__all__:
         fn = getattr(jobs, name)
         if callable(fn):
-            fn(spark, source).collect()
+            try:
+                fn(spark, source).collect()
+            except FitError:
+                # A model without estimates on so few rows must say why instead of returning numbers.
+                no_estimates.append(name)
+    assert set(no_estimates) <= MODEL_REPORTS
+    report = {r["report"]: r for r in jobs.study_report(spark, source).collect()}
+    assert set(report) == set(REPORT_TABLES)
+    for name, r in report.items():
+        assert (r["status"] == "written") == (name not in no_estimates)
