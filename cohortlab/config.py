@@ -1,4 +1,4 @@
-"""Study parameters: everything the reference analysis hard-codes is a field here."""
+"""Study parameters: every constant of the study design is a field here, so a new study changes only these."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Tail probabilities of the reference distributions, evaluated on final statistics.
+"""Tail probabilities of the normal, t and chi-square laws and the exact rank-sum, on final statistics.
 
 These run on the driver on a handful of numbers (a z, a t, a U and two sample sizes); no data
 passes through them. SciPy is not assumed to be available.

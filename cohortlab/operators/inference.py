@@ -25,14 +25,51 @@ class RankTest:
     p: float | None
 
 
+# Value ranges into which a table of distinct values is split for running totals.
+RANGE_BUCKETS = 256
+
+
+def _count_less(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """How many of the sorted ``bounds`` lie below ``v``, as a binary search of nested ``when``."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(v > F.lit(bounds[mid]), _count_less(v, bounds, mid + 1, hi)).otherwise(_count_less(v, bounds, lo, mid))
+
+
+def total_below(df: DataFrame, order: str, col: str, out: str, buckets: int = RANGE_BUCKETS) -> DataFrame:
+    """Adds ``out``: the sum of ``col`` over the rows of ``df`` whose ``order`` value is smaller.
+
+    ``df`` holds one row per distinct ``order`` value. A window ordered over the whole table would
+    move it into one task, so the values are split into ranges at approximate quantiles (at most
+    ``buckets`` bounds, fixed as literals so every recomputation assigns the same range). Range
+    totals, a table of at most ``buckets`` rows, give each range its offset; a window inside each
+    range adds the running total there. The result is exact whatever the bounds are.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    found = df.approxQuantile(order, probs, 1.0 / (4 * buckets)) if probs else []
+    bounds = sorted({float(b) for b in found if b is not None})
+    ranged = df.withColumn("_range", _count_less(F.col(order).cast("double"), bounds, 0, len(bounds)))
+    totals = ranged.groupBy("_range").agg(F.sum(col).alias("_range_total"))
+    # At most ``buckets`` rows: a proven bound, so the ordered window and the broadcast are cheap.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0.0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(out, F.col("_offset") + F.coalesce(F.sum(col).over(inside), F.lit(0.0)))
+        .drop("_range", "_offset")
+    )
+
+
 def mann_whitney(df: DataFrame, value: str, in_first: Column) -> RankTest:
     """Two-sided Mann-Whitney U of the first sample (rows where ``in_first``) against the rest.
 
     U counts the pairs in which the first sample's value is larger, ties counting one half. Rows
-    are first reduced to counts per distinct value and sample; the running count of smaller
-    second-sample values is a window over that reduced table. The p-value is exact when a sample
-    has at most 8 values and nothing ties, otherwise normal with tie-corrected variance and
-    continuity correction 0.5, capped at 1. An empty sample gives null U and p.
+    are first reduced to counts per distinct value and sample; the count of smaller second-sample
+    values is a running total over that reduced table (``total_below``). The p-value is exact
+    when a sample has at most 8 values and nothing ties, otherwise normal with tie-corrected
+    variance and continuity correction 0.5, capped at 1. An empty sample gives null U and p.
     """
     counts = (
         df.filter(F.col(value).isNotNull())
@@ -42,8 +79,7 @@ def mann_whitney(df: DataFrame, value: str, in_first: Column) -> RankTest:
             F.sum(F.when(in_first, 0).otherwise(1)).cast("double").alias("b"),
         )
     )
-    below = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("b_below", F.coalesce(F.sum("b").over(below), F.lit(0.0)))
+    ranked = total_below(counts, value, "b", "b_below")
     t = F.col("a") + F.col("b")
     row = ranked.agg(
         F.sum("a").alias("n1"),

@@ -387,7 +387,7 @@ UNION ALL SELECT 'converters', 'all', sum(converted) FROM rollup HAVING count(*)
 UNION ALL SELECT 'mean_kyc_contact_count', 'contacted', avg(kyc_contact_count) FROM rollup WHERE had_kyc_contact = 1 HAVING count(*) > 0
 UNION ALL SELECT 'mean_ces_score', CAST(had_kyc_contact AS VARCHAR), avg(ces_score) FROM rollup GROUP BY had_kyc_contact"""
 
-# Report name -> reference SQL, for the reports whose result SQL can state exactly.
+# Report name -> DuckDB SQL that states its result, for the reports whose result SQL can state exactly.
 ORACLE_SQL: dict[str, str] = {
     "survey_responses": SURVEY_RESPONSES_SQL,
     "kyc_chat_cases": KYC_CHAT_CASES_SQL,

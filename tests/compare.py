@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with reference rows; floats match within a relative tolerance."""
+"""Multiset comparison of a Spark result with expected rows; floats match within a relative tolerance."""
 
 from __future__ import annotations
 
@@ -74,4 +74,4 @@ def diff(spark_rows, ref_rows, digits: int = 9) -> str:
     only_a, only_b = _unmatched(a, b, rel)
     if not only_a and not only_b:
         return ""
-    return f"spark-only {len(only_a)}: {only_a[:5]}\nreference-only {len(only_b)}: {only_b[:5]}"
+    return f"spark-only {len(only_a)}: {only_a[:5]}\nexpected-only {len(only_b)}: {only_b[:5]}"

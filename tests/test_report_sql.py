@@ -3,13 +3,13 @@
 import pytest
 
 from cohortlab import jobs
-from cohortlab.plans.reference_sql import ORACLE_SQL
+from cohortlab.plans.report_sql import ORACLE_SQL
 from compare import diff, duck_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_report_sql(spark, data_dir, scale, name):
     import os
 
     source = os.path.join(data_dir, scale)

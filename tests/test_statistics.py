@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import glm
-from cohortlab.operators.inference import bootstrap_median_ci, box_stats, chi_square_2x2, mann_whitney
+from cohortlab.operators.inference import bootstrap_median_ci, box_stats, chi_square_2x2, mann_whitney, total_below
 from cohortlab.functions.distributions import mann_whitney_exact_sf
 
 
@@ -32,6 +32,18 @@ def test_mann_whitney_u_sums_to_pairs(spark):
     assert u1.p == pytest.approx(u2.p)
 
 
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_total_below_matches_brute_force(spark, buckets):
+    rng = np.random.default_rng(11)
+    values = sorted({float(v) for v in rng.integers(-50, 50, 120)} | {0.5, -0.5})
+    rows = [(v, float(rng.integers(0, 5))) for v in values]
+    df = spark.createDataFrame(rows, "v double, b double")
+    got = {r["v"]: r["below"] for r in total_below(df, "v", "b", "below", buckets).collect()}
+    assert len(got) == len(rows)
+    for v, _ in rows:
+        assert got[v] == pytest.approx(sum(b for u, b in rows if u < v))
+
+
 def test_mann_whitney_exact_small_sample(spark):
     rows = [(1, v) for v in (1.0, 4.0, 9.0)] + [(0, v) for v in (2.0, 3.0, 5.0, 6.0, 7.0)]
     t = mann_whitney(spark.createDataFrame(rows, "g int, v double"), "v", F.col("g") == 1)
