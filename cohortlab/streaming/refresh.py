@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.config import StudyConfig
 from cohortlab.functions.messages import parse_messages
 from cohortlab.plans import cohort as C
+from cohortlab.session import persist
 from cohortlab.sources.tables import Sources
 from cohortlab.streaming.tables import _committed_children
 
@@ -25,14 +26,23 @@ def landed_by(sources: Sources, end: dt.datetime) -> Sources:
     )
 
 
-def extract_as_of(sources: Sources, cfg: StudyConfig) -> DataFrame:
+def write_extract_as_of(sources: Sources, cfg: StudyConfig, path: str) -> None:
+    """Build the cohort extract from ``sources`` and write it to ``path``.
+
+    The anchored respondents and the cohort are each read more than once, so they are kept while
+    the extract is built and released once it is written.
+    """
     responses = C.survey_responses(parse_messages(sources.feedback_messages), cfg)
-    anchored = C.anchored_exposure(responses, sources.verification_attempts, sources.support_cases, cfg).persist()
-    cohort = C.balanced_cohort(anchored, cfg).persist()
-    rows = cohort.count()
-    prior = C.prior_activity(cohort, sources.money_movements, cfg, rows)
-    post = C.post_survey_transfers(cohort, sources.money_movements, cfg, rows)
-    return C.sort_extract(C.cohort_extract(cohort, prior, post))
+    anchored = persist(C.anchored_exposure(responses, sources.verification_attempts, sources.support_cases, cfg))
+    cohort = persist(C.balanced_cohort(anchored, cfg))
+    try:
+        rows = cohort.count()
+        prior = C.prior_activity(cohort, sources.money_movements, cfg, rows)
+        post = C.post_survey_transfers(cohort, sources.money_movements, cfg, rows)
+        C.sort_extract(C.cohort_extract(cohort, prior, post)).write.mode("overwrite").parquet(path)
+    finally:
+        cohort.unpersist()
+        anchored.unpersist()
 
 
 def refresh_daily(
@@ -50,6 +60,6 @@ def refresh_daily(
         if key in done:
             continue
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        extract_as_of(landed_by(sources, end), cfg).write.mode("overwrite").parquet(f"{state_dir}/day={key}")
+        write_extract_as_of(landed_by(sources, end), cfg, f"{state_dir}/day={key}")
     latest = int(max(days).strftime("%Y%m%d"))
     return spark.read.parquet(f"{state_dir}/day={latest}")

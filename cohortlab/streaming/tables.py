@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortlab.session import persist
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -68,6 +70,8 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """New version ``batch_id``: rows of the previous version whose key did not change, plus ``changed``."""
         spark = changed.sparkSession
+        # Read twice below (its keys, then its rows); kept so the batch's work runs once.
+        changed = persist(changed)
         previous = self.read(spark, before=batch_id)
         cols = [f.name for f in self.schema.fields]
         keys = changed.select(*self.key).alias("_c")
@@ -79,3 +83,4 @@ class KeyedTable:
             cond = term if cond is None else cond & term
         kept = prev.join(keys, cond, "left_anti")
         kept.select(*cols).unionByName(changed.select(*cols)).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        changed.unpersist()
