@@ -17,9 +17,24 @@ def _transfer_order() -> Window:
 
 
 def transfer_ordinals(extract: DataFrame) -> DataFrame:
-    """Number each profile's dated extract rows from 1 by date, then transfer id with nulls last."""
-    return _dated(extract).select(
-        "profile_id", "transfer_id", "transaction_date", F.row_number().over(_transfer_order()).alias("ordinal")
+    """Number each profile's dated extract rows from 1 by date, then transfer id with nulls last.
+
+    A window over a whole profile would put a heavy profile's rows in one task. Instead rows are
+    counted per (profile, day); a running total over that reduced table gives each day the number
+    of the profile's rows on earlier days, and rows are numbered within their (profile, day) only.
+    """
+    dated = _dated(extract).select("profile_id", "transfer_id", "transaction_date")
+    per_day = dated.groupBy("profile_id", "transaction_date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("profile_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "profile_id", "transaction_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    same_day = Window.partitionBy("profile_id", "transaction_date").orderBy(F.col("transfer_id").asc_nulls_last())
+    return dated.join(offsets, ["profile_id", "transaction_date"]).select(
+        "profile_id",
+        "transfer_id",
+        "transaction_date",
+        (F.col("_offset") + F.row_number().over(same_day)).cast("int").alias("ordinal"),
     )
 
 
