@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bounded_broadcast(df: DataFrame, known_rows: int | None, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is known and within ``max_rows``.
+    """Mark ``df`` for broadcast only when its row count, or a proven upper bound of it, is within ``max_rows``.
 
     Without a known count the plan is left to the optimizer, which shuffles both sides and, with
     adaptive execution, splits skewed partitions at run time.

@@ -260,9 +260,9 @@ def _rollup_schema(spark: SparkSession, cohort: DataFrame) -> T.StructType:
     return _outcomes(empty, movements, cfg).schema
 
 
-def _outcomes(cohort: DataFrame, movements: DataFrame, cfg: StudyConfig) -> DataFrame:
-    prior = C.prior_activity(cohort, movements, cfg)
-    post = C.post_survey_transfers(cohort, movements, cfg)
+def _outcomes(cohort: DataFrame, movements: DataFrame, cfg: StudyConfig, cohort_rows: int | None = None) -> DataFrame:
+    prior = C.prior_activity(cohort, movements, cfg, cohort_rows)
+    post = C.post_survey_transfers(cohort, movements, cfg, cohort_rows)
     return profile_rollup(C.cohort_extract(cohort, prior, post)).select(*ROLLUP_COLUMNS)
 
 
@@ -287,6 +287,9 @@ def maintain_outcomes(
     table = KeyedTable(f"{paths.output}/outcomes", schema, ["profile_id"])
     stream = _read_landing(spark, paths.landing, MONEY_MOVEMENTS, files_per_batch).select("profile_id", "loaded_ts")
     cohort_ids = cohort.select("profile_id")
+    # Every batch's members are a subset of the cohort, so its size bounds theirs: within the
+    # broadcast limit, the members are broadcast and the landed movements are never shuffled.
+    cohort_rows = cohort.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upto = batch.agg(F.max("loaded_ts")).first()[0]
@@ -297,7 +300,7 @@ def maintain_outcomes(
         so_far = spark.read.schema(MONEY_MOVEMENTS).option("recursiveFileLookup", "true").parquet(landed)
         if upto is not None:
             so_far = so_far.filter(F.col("loaded_ts") <= F.lit(upto))
-        table.upsert(_outcomes(members, so_far, cfg), batch_id)
+        table.upsert(_outcomes(members, so_far, cfg, cohort_rows), batch_id)
 
     return _run(stream.writeStream.foreachBatch(write), paths.checkpoint, available_now)
 
