@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.distributions import significance
 from cohortlab.operators.glm import Fit
+from cohortlab.operators.quantiles import group_quantiles
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -39,14 +40,18 @@ MAX_LEVELS = 1000
 
 
 def followon_caps(converters: DataFrame, q: float = 0.95) -> DataFrame:
-    """The q-quantile caps of follow-on count (over f >= 0) and follow-on value (over v > 0)."""
+    """The q-quantile caps of follow-on count (over f >= 0) and follow-on value (over v > 0).
+
+    The quantile is exact (linear interpolation, as ``percentile``) but computed by
+    ``group_quantiles``, so the distinct values of the whole table never meet in one task.
+    """
     f = (F.col("send_count") - 1).cast("double")
     v = (F.col("send_value") - F.col("first_amount")).cast("double")
-    count_cap = converters.filter(f >= 0).agg(F.count(F.lit(1)).alias("n"), F.percentile(f, q).alias("cap"))
-    value_cap = converters.filter(v > 0).agg(F.count(F.lit(1)).alias("n"), F.percentile(v, q).alias("cap"))
-    return count_cap.select(F.lit("count").alias("outcome"), "n", "cap").unionByName(
-        value_cap.select(F.lit("value").alias("outcome"), "n", "cap")
-    )
+    rows = []
+    for outcome, column, keep in (("count", f, f >= 0), ("value", v, v > 0)):
+        found = group_quantiles(converters.filter(keep), [], column, {"cap": q}).collect()
+        rows.append((outcome, int(found[0]["n"]), float(found[0]["cap"])) if found else (outcome, 0, None))
+    return converters.sparkSession.createDataFrame(rows, "outcome string, n bigint, cap double")
 
 
 def cap_values(caps: DataFrame) -> dict[str, float | None]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import round_half_even, score_band
+from cohortlab.operators.quantiles import group_quantiles
 
 
 def _rate(num: str, den: str):
@@ -131,17 +132,32 @@ def transfers_by_score_contact(converters: DataFrame) -> DataFrame:
     ).unionByName(cell.select(F.lit("score_arm").alias("grain"), "had_kyc_contact", "ces_score", "median_send_count", "n"))
 
 
+def _with_median(cells: DataFrame, rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """``cells`` with the exact median of ``value`` per group of ``keys`` joined on, null-safely.
+
+    For continuous values, where a group's distinct values would not fit one task; see
+    ``group_quantiles``. A group without values gets null.
+    """
+    med = group_quantiles(rows, keys, value, {name: 0.5}).drop("n").alias("_m")
+    cond = None
+    for k in keys:
+        term = F.col(f"_c.{k}").eqNullSafe(F.col(f"_m.{k}"))
+        cond = term if cond is None else cond & term
+    return cells.alias("_c").join(med, cond, "left").select("_c.*", F.col(f"_m.{name}").alias(name))
+
+
 def band_contact_summary(converters: DataFrame, high_min: int = 6) -> DataFrame:
-    return (
-        converters.withColumn("ces_band", score_band(F.col("ces_score"), high_min))
-        .groupBy("had_kyc_contact", "ces_band")
-        .agg(
-            F.avg("send_count").alias("mean_count"),
-            F.median("send_count").cast("double").alias("median_count"),
-            F.avg(F.col("send_value").cast("double")).alias("mean_value"),
-            F.median(F.col("send_value").cast("double")).alias("median_value"),
-            F.count(F.lit(1)).alias("n"),
-        )
+    banded = converters.withColumn("ces_band", score_band(F.col("ces_score"), high_min)).withColumn(
+        "_value", F.col("send_value").cast("double")
+    )
+    cells = banded.groupBy("had_kyc_contact", "ces_band").agg(
+        F.avg("send_count").alias("mean_count"),
+        F.median("send_count").cast("double").alias("median_count"),
+        F.avg("_value").alias("mean_value"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return _with_median(cells, banded, ["had_kyc_contact", "ces_band"], "_value", "median_value").select(
+        "had_kyc_contact", "ces_band", "mean_count", "median_count", "mean_value", "median_value", "n"
     )
 
 
@@ -197,15 +213,15 @@ def tenure_contact_summary(converters: DataFrame) -> DataFrame:
 def band_contact_tenure_medians(converters: DataFrame, high_min: int = 6) -> DataFrame:
     """Median count and value in all eight band x arm x tenure cells; empty cells have n 0."""
     spark = converters.sparkSession
-    cells = (
-        converters.withColumn("ces_band", score_band(F.col("ces_score"), high_min))
-        .groupBy("ces_band", "had_kyc_contact", "is_existing_user")
-        .agg(
-            F.median("send_count").cast("double").alias("median_count"),
-            F.median(F.col("send_value").cast("double")).alias("median_value"),
-            F.count_distinct("profile_id").alias("n"),
-        )
+    keys = ["ces_band", "had_kyc_contact", "is_existing_user"]
+    banded = converters.withColumn("ces_band", score_band(F.col("ces_score"), high_min)).withColumn(
+        "_value", F.col("send_value").cast("double")
+    )
+    cells = banded.groupBy(*keys).agg(
+        F.median("send_count").cast("double").alias("median_count"),
+        F.count_distinct("profile_id").alias("n"),
     )
+    cells = _with_median(cells, banded, keys, "_value", "median_value")
     grid = _domain(spark, ces_band=[">5", "<=5"], had_kyc_contact=[0, 1], is_existing_user=[0, 1])
     return grid.join(cells, ["ces_band", "had_kyc_contact", "is_existing_user"], "left").select(
         "ces_band",

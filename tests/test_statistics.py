@@ -169,3 +169,40 @@ def test_auc_from_rank_statistic(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "y int, p double")
     t = mann_whitney(df, "p", F.col("y") == 1)
     assert t.u / (t.n1 * t.n2) == pytest.approx(0.875)
+
+
+@pytest.mark.parametrize("ranges", [2, 5, 256])
+def test_group_quantiles_match_percentile(spark, ranges):
+    from cohortlab.operators.quantiles import group_quantiles
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for g in ("a", "b", None):
+        for _ in range(int(rng.integers(1, 60))):
+            rows.append((g, float(rng.integers(0, 25)) / 4 if rng.random() > 0.1 else None))
+    rows.append(("c", 7.5))  # a group of one value
+    rows.append(("d", None))  # a group with no value is absent
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", {"median": 0.5, "p95": 0.95, "p0": 0.0}, ranges).collect()}
+    want = {
+        r["g"]: r
+        for r in df.groupBy("g")
+        .agg(F.count("v").alias("n"), F.percentile("v", 0.5).alias("median"), F.percentile("v", 0.95).alias("p95"), F.min("v").alias("p0"))
+        .filter(F.col("n") > 0)
+        .collect()
+    }
+    assert set(got) == set(want)
+    for g, w in want.items():
+        assert got[g]["n"] == w["n"]
+        for c in ("median", "p95", "p0"):
+            assert got[g][c] == pytest.approx(w[c], rel=1e-12, abs=1e-12)
+
+
+def test_group_quantiles_without_keys(spark):
+    from cohortlab.operators.quantiles import group_quantiles
+
+    values = [float(x) for x in np.random.default_rng(9).normal(size=500)]
+    df = spark.createDataFrame([(x,) for x in values], "v double")
+    row = group_quantiles(df, [], "v", {"q": 0.95}, 8).collect()[0]
+    assert row["n"] == 500
+    assert row["q"] == pytest.approx(float(np.quantile(values, 0.95)), rel=1e-12)
