@@ -32,6 +32,9 @@ from cohortlab.session import persist
 RANGES = 256
 # Groups whose sizes, range bounds and target ranks are handled on the driver and broadcast.
 MAX_GROUPS = 10_000
+# Distinct values per group up to which Spark's own ``percentile`` (one map entry per distinct
+# value, merged in one task) is used directly: a proven bound on that task's memory.
+DIRECT_DISTINCT = 100_000
 
 
 class TooManyGroups(ValueError):
@@ -57,12 +60,19 @@ def _same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def group_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str | Column, probs: Mapping[str, float], ranges: int = RANGES
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    probs: Mapping[str, float],
+    ranges: int = RANGES,
+    direct_distinct: int = DIRECT_DISTINCT,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and one column per entry of ``probs``.
 
     Each column equals ``percentile(value, p)``: linear interpolation between the order statistics
-    at ``p * (n - 1)``. Null values are ignored; a group with no value is absent.
+    at ``p * (n - 1)``. Null values are ignored; a group with no value is absent. When no group
+    has more than ``direct_distinct`` distinct values, ``percentile`` weighted by the counts gives
+    the answer in one aggregation.
     """
     if ranges < 2:
         raise ValueError("ranges must be at least 2")
@@ -72,10 +82,8 @@ def group_quantiles(
     counts = persist(clean.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
     try:
         splits = [i / ranges for i in range(1, ranges)]
-        groups_df = counts.groupBy(*keys).agg(
-            F.sum("_c").alias("_n"), F.percentile_approx("_x", splits, 4 * ranges).alias("_bounds")
-        )
-        groups = groups_df.limit(MAX_GROUPS + 1).collect()
+        sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
+        groups = sizes.limit(MAX_GROUPS + 1).collect()
         if len(groups) > MAX_GROUPS:
             raise TooManyGroups(f"more than {MAX_GROUPS} groups")
         out_schema = T.StructType(
@@ -86,6 +94,16 @@ def group_quantiles(
         spark = df.sparkSession
         if not groups:
             return spark.createDataFrame([], out_schema)
+        if max(int(g["_d"]) for g in groups) <= direct_distinct:
+            direct = counts.groupBy(*keys).agg(
+                F.sum("_c").alias("n"), F.percentile("_x", list(probs.values()), F.col("_c")).alias("_q")
+            )
+            result = [(*[r[k] for k in keys], int(r["n"]), *[float(x) for x in r["_q"]]) for r in direct.collect()]
+            return spark.createDataFrame(result, out_schema)
+        groups_df = counts.groupBy(*keys).agg(
+            F.sum("_c").alias("_n"), F.percentile_approx("_x", splits, 4 * ranges).alias("_bounds")
+        )
+        groups = groups_df.collect()
 
         # Target ranks (1-based) per group: the two order statistics around p * (n - 1).
         targets = []

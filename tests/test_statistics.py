@@ -171,8 +171,8 @@ def test_auc_from_rank_statistic(spark):
     assert t.u / (t.n1 * t.n2) == pytest.approx(0.875)
 
 
-@pytest.mark.parametrize("ranges", [2, 5, 256])
-def test_group_quantiles_match_percentile(spark, ranges):
+@pytest.mark.parametrize("ranges,direct", [(2, 0), (5, 0), (256, 0), (256, 100_000)])
+def test_group_quantiles_match_percentile(spark, ranges, direct):
     from cohortlab.operators.quantiles import group_quantiles
 
     rng = np.random.default_rng(5)
@@ -183,7 +183,7 @@ def test_group_quantiles_match_percentile(spark, ranges):
     rows.append(("c", 7.5))  # a group of one value
     rows.append(("d", None))  # a group with no value is absent
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", {"median": 0.5, "p95": 0.95, "p0": 0.0}, ranges).collect()}
+    got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", {"median": 0.5, "p95": 0.95, "p0": 0.0}, ranges, direct).collect()}
     want = {
         r["g"]: r
         for r in df.groupBy("g")
@@ -203,6 +203,6 @@ def test_group_quantiles_without_keys(spark):
 
     values = [float(x) for x in np.random.default_rng(9).normal(size=500)]
     df = spark.createDataFrame([(x,) for x in values], "v double")
-    row = group_quantiles(df, [], "v", {"q": 0.95}, 8).collect()[0]
+    row = group_quantiles(df, [], "v", {"q": 0.95}, 8, direct_distinct=0).collect()[0]
     assert row["n"] == 500
     assert row["q"] == pytest.approx(float(np.quantile(values, 0.95)), rel=1e-12)
