@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.distributions import chi2_one_dof_sf, mann_whitney_exact_sf, normal_two_sided
+from cohortlab.session import persist
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ def mann_whitney(df: DataFrame, value: str, in_first: Column) -> RankTest:
     when a sample has at most 8 values and nothing ties, otherwise normal with tie-corrected
     variance and continuity correction 0.5, capped at 1. An empty sample gives null U and p.
     """
-    counts = (
+    # Read three times (range bounds, range totals, running totals), so it is kept while in use.
+    counts = persist(
         df.filter(F.col(value).isNotNull())
         .groupBy(value)
         .agg(
@@ -88,6 +90,7 @@ def mann_whitney(df: DataFrame, value: str, in_first: Column) -> RankTest:
         F.sum(t * t * t - t).alias("ties"),
         F.max(t).alias("max_tie"),
     ).first()
+    counts.unpersist()
     n1, n2 = int(row["n1"] or 0), int(row["n2"] or 0)
     if n1 == 0 or n2 == 0:
         return RankTest(n1, n2, None, None)
