@@ -31,7 +31,7 @@ from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_gro
 
 GRAM = 20
 #: Text per batch of records, text per kernel call (small arrays stay in cache), text per bucket task.
-BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 24, 1 << 18, 1 << 24
+BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
 PLACE = np.uint64((1 << 21) - 1)
 VALUE = odd_constants(256, 21)
 FACTORS = odd_constants(64, 22)
@@ -89,7 +89,8 @@ def _code(place: np.ndarray, strings: np.ndarray | int, refine: np.ndarray | int
 
 
 DECIDED = "doc_id bigint, code bigint"
-RUN_TYPES = ("<u4", "<u8", "<i8", "<i8", "<u1")
+#: A run id travels as 48 bits; with its q-gram's 32 that still tells all runs apart.
+RUN_TYPES = ("<u4", "<u4", "<u2", "<i8", "<i8", "<u1")
 STRING_TYPES = ("<u8", "<i8", "<i8")
 
 
@@ -133,7 +134,8 @@ def _send_runs(length: int, parts: int) -> ArrowStage:
             yield outgoing(-1 - doc[local] % parts, (doc[local], code[local] + ~gone[local]))
             sent = ~gone & (~mixed | lead)
             part = (gram[sent].astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
-            columns = (gram, whole, doc, code, mixed.astype(np.uint8))
+            high, low = (whole >> np.uint64(32)).astype(np.uint32), (whole >> np.uint64(16)).astype(np.uint16)
+            columns = (gram, high, low, doc, code, mixed.astype(np.uint8))
             yield outgoing(part.astype(np.int64), tuple(c[sent] for c in columns))
 
     return run
@@ -146,7 +148,8 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part[begin] < 0:
                 yield _decided(*unpacked(table, begin, end, ("<i8", "<i8")))
                 continue
-            gram, whole, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
+            gram, high, low, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
+            whole = high.astype(np.uint64) << np.uint64(16) | low
             gone, several, _ = _judge_runs(gram, whole, doc, mixed)
             told = gone | (several & (mixed == 0))
             yield _decided(doc[told], code[told] + ~gone[told])
@@ -251,12 +254,14 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
     def settled(sent: DataFrame, judge: ArrowStage) -> DataFrame:
         return sent.repartition("part").sortWithinPartitions("part").mapInArrow(judge, DECIDED)
 
+    # Both joins below read the texts through the same exchange, which Spark then runs once.
     known = texts.where("doc_id is not null")
     runs = checkpointed(settled(known.mapInArrow(_send_runs(length, parts), PACKED), _settle_runs))
     unclear = runs.where("code % 2 = 1").groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
     strings = settled(known.join(unclear, "doc_id").mapInArrow(_send_strings(length, parts), PACKED), _settle_strings)
     gone = runs.where("code % 2 = 0").union(strings).groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
-    return texts.join(gone, "doc_id", "left").mapInArrow(
+    whole = texts.where("doc_id is null").withColumn("codes", F.lit(None).cast("array<bigint>"))
+    return known.join(gone, "doc_id", "left").union(whole).mapInArrow(
         _cut_texts(length),
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string",
     )
