@@ -29,7 +29,7 @@ from cohortlab.session import new_run_dir
 #: Hash of the token that ends every text and stands before its first word.
 END = np.uint64(2)
 #: Text bytes per shard of the model, and per batch of pair counts.
-SHARD_BYTES, BATCH_BYTES = 1 << 25, 1 << 24
+SHARD_BYTES, BATCH_BYTES = 1 << 25, 1 << 23
 #: Log-probabilities are stored in steps of this size (log10 units).
 STEP = 0.04
 #: Bits of the Elias-Fano upper part between two entries of its directory.
@@ -219,9 +219,12 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = OpenModel(model)
         for batch in chunks(batches, limit=BATCH_BYTES):
-            hashes, bounds = tokens(batch.column("text"))
-            ids, _ = opened.look_up(hashes)
-            keys = before(ids, bounds, ids[bounds[1] - 1]) * (model.distinct + 1) + ids
+            found = []
+            for piece in chunks([batch]):
+                hashes, bounds = tokens(piece.column("text"))
+                ids, _ = opened.look_up(hashes)
+                found.append(before(ids, bounds, ids[bounds[1] - 1]) * (model.distinct + 1) + ids)
+            keys = np.concatenate(found)
             keys, counts = np.unique(keys, return_counts=True)
             part = np.searchsorted(opened.first, keys // (model.distinct + 1), side="right") - 1
             yield outgoing(part, (keys, counts.astype(np.uint32)))

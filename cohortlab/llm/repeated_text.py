@@ -9,7 +9,7 @@ To avoid moving a row per byte, neighbouring strings that share their smallest q
 
 1. runs are bucketed by that q-gram; a bucket that one document fills is final;
 2. within a bucket, runs are sorted by the id of the whole run; equal runs of later documents go;
-3. only runs that share a q-gram but differ as a whole are refined to single strings.
+3. runs that differ as a whole but share a longer part around the q-gram are refined to single strings.
 
 Equal runs and strings are combined within each batch before they are shuffled, so a passage in a
 third of all documents sends one record per batch to its bucket.
@@ -29,7 +29,8 @@ from cohortlab.llm.linking import checkpointed
 from cohortlab.llm.packing import PACKED, Arrays, outgoing, unpacked
 from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_groups
 
-GRAM = 20
+#: Bytes of the q-gram that names a bucket, and of the longer parts that two equal strings share around it.
+GRAM, PART = 20, 32
 #: Text per batch of records, text per kernel call (small arrays stay in cache), text per bucket task.
 BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
 PLACE = np.uint64((1 << 21) - 1)
@@ -68,10 +69,16 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Arrays:
-    """Per run of strings that share their smallest q-gram: gram id, run id, text index, first offset, strings."""
+    """Runs of strings that share their smallest q-gram.
+
+    Per run: gram id, run id, ids of the part that ends with the gram and the part that begins with it,
+    text index, first offset and number of strings. Every string of a run holds at least one of the two
+    parts; the id is 0 where no string of the run holds it.
+    """
     if len(data) < length:
-        return tuple(np.zeros(0, dtype=t) for t in (np.uint32, np.uint64, np.int64, np.int64, np.int64))
-    grams, whole = bucket_ids(data, GRAM, length)
+        types = (np.uint32, np.uint64, np.uint16, np.uint16, np.int64, np.int64, np.int64)
+        return tuple(np.zeros(0, dtype=t) for t in types)
+    grams, parts, whole = bucket_ids(data, GRAM, PART, length)
     least = _lowest((grams & ~PLACE) | np.arange(len(data), dtype=np.uint64), length - GRAM + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     begin = np.flatnonzero(np.arange(len(data)) + length <= offsets[1:][text])
@@ -79,8 +86,13 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Arrays:
     cut = np.flatnonzero(np.diff(anchor, prepend=-1) | (text[begin] != np.roll(text[begin], 1)))
     first, last = begin[cut], begin[np.append(cut[1:], len(begin))[: len(cut)] - 1]
     run = mix(whole[first] + whole[last] * FACTORS[40] + (last - first).astype(np.uint64))
-    gram = (grams[anchor[cut]] >> np.uint64(32)).astype(np.uint32)
-    return gram, run, text[first], first - offsets[:-1][text[first]], last - first + 1
+    anchor = anchor[cut]
+    gram = (grams[anchor] >> np.uint64(32)).astype(np.uint32)
+    reach = PART - GRAM
+    left = np.where(first <= anchor - reach, parts[np.maximum(anchor - reach, 0)] >> np.uint64(48) | np.uint64(1), 0)
+    right = np.where(last > anchor - reach, parts[anchor] >> np.uint64(48) | np.uint64(1), 0)
+    left, right = left.astype(np.uint16), right.astype(np.uint16)
+    return gram, run, left, right, text[first], first - offsets[:-1][text[first]], last - first + 1
 
 
 def _code(place: np.ndarray, strings: np.ndarray | int, refine: np.ndarray | int) -> np.ndarray:
@@ -90,7 +102,7 @@ def _code(place: np.ndarray, strings: np.ndarray | int, refine: np.ndarray | int
 
 DECIDED = "doc_id bigint, code bigint"
 #: A run id travels as 48 bits; with its q-gram's 32 that still tells all runs apart.
-RUN_TYPES = ("<u4", "<u4", "<u2", "<i8", "<i8", "<u1")
+RUN_TYPES = ("<u4", "<u4", "<u2", "<u2", "<u2", "<i8", "<i8", "<u1")
 STRING_TYPES = ("<u8", "<i8", "<i8")
 
 
@@ -98,21 +110,31 @@ def _decided(doc: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "code": pa.array(code, pa.int64())})
 
 
-def _judge_runs(gram: np.ndarray, run: np.ndarray, doc: np.ndarray, mixed: np.ndarray) -> Arrays:
-    """Per run: an earlier document has the same run; its bucket holds other runs too; first of its bucket."""
+def _judge_runs(gram: np.ndarray, run: np.ndarray, parts: Arrays, doc: np.ndarray, mixed: np.ndarray) -> Arrays:
+    """Per run: an earlier document has the same run; another document's different run shares a part with
+    it; it is the first of those that share that part."""
     order = np.lexsort((doc, run, gram))
     g, r, d = gram[order], run[order], doc[order]
     new_gram = np.concatenate([[True], g[1:] != g[:-1]])
     new_run = new_gram | np.concatenate([[True], r[1:] != r[:-1]])
+    gone, shared, lead = np.zeros((3, len(order)), dtype=bool)
+    gone[order] = d > d[np.flatnonzero(new_run)[np.cumsum(new_run) - 1]]
     starts = np.flatnonzero(new_gram)
-    bucket, first = np.cumsum(new_gram) - 1, np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
-    several = (np.add.reduceat(new_run, starts, dtype=np.int64) > 1) & (
-        np.minimum.reduceat(d, starts) != np.maximum.reduceat(d, starts)
-    )
-    several |= np.maximum.reduceat(mixed[order], starts) > 0
-    out = np.zeros((3, len(order)), dtype=bool)
-    out[:, order] = d > d[first], several[bucket], new_gram
-    return out[0], out[1], out[2]
+    several = (np.add.reduceat(new_run, starts, dtype=np.int64) > 1) | (np.maximum.reduceat(mixed[order], starts) > 0)
+    several = order[several[np.cumsum(new_gram) - 1]]
+    for part in parts:
+        rows = several[part[several] > 0]
+        if not len(rows):
+            continue
+        key = gram[rows].astype(np.uint64) << np.uint64(16) | part[rows]
+        rows, key = rows[(by := np.argsort(key, kind="stable"))], key[by]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+        differ = [np.minimum.reduceat(x[rows], starts) != np.maximum.reduceat(x[rows], starts) for x in (run, doc)]
+        hit = (differ[0] & differ[1]) | (np.maximum.reduceat(mixed[rows], starts) > 0)
+        shared[rows] |= hit[group]
+        lead[rows[starts]] |= hit
+    return gone, shared, lead
 
 
 def _send_runs(length: int, parts: int) -> ArrowStage:
@@ -122,20 +144,20 @@ def _send_runs(length: int, parts: int) -> ArrowStage:
         for batch in chunks(batches, limit=BATCH_BYTES):
             found, base = [], 0
             for piece in chunks([batch], limit=KERNEL_BYTES):
-                gram, whole, text, place, strings = text_runs(*text_bytes(piece.column("text")), length)
-                found.append((gram, whole, text + base, _code(place, strings, 0)))
+                *ids, text, place, strings = text_runs(*text_bytes(piece.column("text")), length)
+                found.append((*ids, text + base, _code(place, strings, 0)))
                 base += piece.num_rows
-            gram, whole, text, code = (np.concatenate(c) for c in zip(*found, strict=True))
+            gram, whole, left, right, text, code = (np.concatenate(c) for c in zip(*found, strict=True))
             if not len(gram):
                 continue
             doc = batch.column("doc_id").to_numpy()[text]
-            gone, mixed, lead = _judge_runs(gram, whole, doc, np.zeros(len(doc), dtype=np.uint8))
+            gone, mixed, lead = _judge_runs(gram, whole, (left, right), doc, np.zeros(len(doc), dtype=np.uint8))
             local = gone | mixed
             yield outgoing(-1 - doc[local] % parts, (doc[local], code[local] + ~gone[local]))
             sent = ~gone & (~mixed | lead)
             part = (gram[sent].astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
             high, low = (whole >> np.uint64(32)).astype(np.uint32), (whole >> np.uint64(16)).astype(np.uint16)
-            columns = (gram, high, low, doc, code, mixed.astype(np.uint8))
+            columns = (gram, high, low, left, right, doc, code, mixed.astype(np.uint8))
             yield outgoing(part.astype(np.int64), tuple(c[sent] for c in columns))
 
     return run
@@ -148,9 +170,9 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part[begin] < 0:
                 yield _decided(*unpacked(table, begin, end, ("<i8", "<i8")))
                 continue
-            gram, high, low, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
+            gram, high, low, left, right, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
             whole = high.astype(np.uint64) << np.uint64(16) | low
-            gone, several, _ = _judge_runs(gram, whole, doc, mixed)
+            gone, several, _ = _judge_runs(gram, whole, (left, right), doc, mixed)
             told = gone | (several & (mixed == 0))
             yield _decided(doc[told], code[told] + ~gone[told])
 
@@ -242,11 +264,11 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (the bytes that stay, in
     order) and kept_sha256. Strings are judged on the input texts and never span two of them.
-    ``length`` may be 32 to 83. Null and empty texts come back empty; repeats inside one document stay;
+    ``length`` may be 44 to 83. Null and empty texts come back empty; repeats inside one document stay;
     rows that repeat a doc_id are one document to each other; a row without doc_id stays whole.
     """
-    if not 32 <= length <= 83:
-        raise ValueError("length must be between 32 and 83 bytes")
+    if not 44 <= length <= 83:
+        raise ValueError("length must be between 44 and 83 bytes")
     texts = docs.select("doc_id", "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // TASK_BYTES))

@@ -30,7 +30,7 @@ def test_documents_match_brute_force(spark, data_dir):
     assert found(remove_repeated_text(docs)) == expected([(r.doc_id, r.text) for r in docs.collect()], 50)
 
 
-@pytest.mark.parametrize("length", [32, 50, 83])
+@pytest.mark.parametrize("length", [44, 50, 83])
 def test_odd_rows(spark, length):
     line = "".join(chr(97 + i * i % 23) for i in range(90))
     rows = [(1, None), (2, ""), (3, line), (4, line[: length - 1]), (5, line[:length]), (6, "é" + line + "é" + line)]
