@@ -32,7 +32,7 @@ from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_gro
 #: Bytes of the q-gram that names a bucket, and of the longer parts that two equal strings share around it.
 GRAM, PART = 20, 32
 #: Text per batch of records, text per kernel call (small arrays stay in cache), text per bucket task.
-BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
+BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 22, 1 << 18, 1 << 23
 PLACE = np.uint64((1 << 21) - 1)
 VALUE = odd_constants(256, 21)
 FACTORS = odd_constants(64, 22)
@@ -101,8 +101,8 @@ def _code(place: np.ndarray, strings: np.ndarray | int, refine: np.ndarray | int
 
 
 DECIDED = "doc_id bigint, code bigint"
-#: A run id travels as 48 bits; with its q-gram's 32 that still tells all runs apart.
-RUN_TYPES = ("<u4", "<u4", "<u2", "<u2", "<u2", "<i8", "<i8", "<u1")
+#: A run id travels as 32 bits. Equal runs also agree in their q-gram and parts, 64 bits more.
+RUN_TYPES = ("<u4", "<u4", "<u2", "<u2", "<i8", "<i8", "<u1")
 STRING_TYPES = ("<u8", "<i8", "<i8")
 
 
@@ -156,8 +156,7 @@ def _send_runs(length: int, parts: int) -> ArrowStage:
             yield outgoing(-1 - doc[local] % parts, (doc[local], code[local] + ~gone[local]))
             sent = ~gone & (~mixed | lead)
             part = (gram[sent].astype(np.uint64) * np.uint64(parts)) >> np.uint64(32)
-            high, low = (whole >> np.uint64(32)).astype(np.uint32), (whole >> np.uint64(16)).astype(np.uint16)
-            columns = (gram, high, low, left, right, doc, code, mixed.astype(np.uint8))
+            columns = (gram, (whole >> np.uint64(32)).astype(np.uint32), left, right, doc, code, mixed.astype(np.uint8))
             yield outgoing(part.astype(np.int64), tuple(c[sent] for c in columns))
 
     return run
@@ -170,8 +169,8 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part[begin] < 0:
                 yield _decided(*unpacked(table, begin, end, ("<i8", "<i8")))
                 continue
-            gram, high, low, left, right, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
-            whole = high.astype(np.uint64) << np.uint64(16) | low
+            gram, high, left, right, doc, code, mixed = unpacked(table, begin, end, RUN_TYPES)
+            whole = high.astype(np.uint64) << np.uint64(32) | left.astype(np.uint64) << np.uint64(16) | right
             gone, several, _ = _judge_runs(gram, whole, (left, right), doc, mixed)
             told = gone | (several & (mixed == 0))
             yield _decided(doc[told], code[told] + ~gone[told])
