@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time: separator T or space, optional fraction, optional trailing Z.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 
 
 def parse_json_object(text: Column) -> Column:
-    """The message as a VARIANT when it is a valid JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{"), v)
+    """The message as a VARIANT when it is one valid JSON object, else null.
+
+    The parser stops after the first value, so the text is read as the first element of an array that
+    must go on with the closing mark alone: anything after the object then breaks the array's shape.
+    """
+    mark = "#end"
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    alone = (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    first = F.try_variant_get(v, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def _member(v: Column, path: str) -> Column:
@@ -33,8 +40,8 @@ def whole_number(v: Column, path: str) -> Column:
     j = _json_text(v, path)
     d = j.try_cast("double")
     return (
-        F.when(j.rlike(r'^"[0-9]+"$'), F.regexp_extract(j, r"[0-9]+", 0).try_cast("bigint"))
-        .when(j.rlike(r"^-?[0-9]+$"), j.try_cast("bigint"))
+        F.when(j.rlike(r'^"[0-9]+"\z'), F.regexp_extract(j, r"[0-9]+", 0).try_cast("bigint"))
+        .when(j.rlike(r"^-?[0-9]+\z"), j.try_cast("bigint"))
         .when(j.rlike(r"^-?[0-9]") & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint"))
     )
 
@@ -51,7 +58,7 @@ def text_member(v: Column, path: str) -> Column:
 
 def parse_submitted(text: Column) -> Column:
     """Wall-clock time of an ISO-8601 text; a trailing Z is ignored, anything else gives null."""
-    normal = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
+    normal = F.regexp_replace(F.regexp_replace(text, r"Z\z", ""), "T", " ")
     return F.when(text.rlike(ISO_DATETIME), normal.try_cast("timestamp_ntz"))
 
 
@@ -79,8 +86,10 @@ def parse_messages(feedback: DataFrame) -> DataFrame:
     """Parse each landed message once into typed columns.
 
     Returns message_id, ingested_ts, message, is_object (the text is a JSON object) and the
-    fields of ``parsed_fields``; fields are null when the message is not an object.
+    fields of ``parsed_fields``; fields are null when the message is not an object. JSON allows a member
+    name to repeat; the session is set to accept that, and the last one counts.
     """
+    feedback.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_v = feedback.select("message_id", "ingested_ts", "message", parse_json_object(F.col("message")).alias("_v"))
     fields = parsed_fields(F.col("_v"))
     return with_v.select(

@@ -92,7 +92,7 @@ def contact_cases(cases: DataFrame, cfg: StudyConfig) -> DataFrame:
     return cases.filter(cond).select(
         "case_id",
         F.col("profile_id").alias("profile_text"),
-        F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint")).alias("profile_id"),
+        F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint")).alias("profile_id"),
         "created_ts",
         "tier_three",
         "contains_virtual_agent",

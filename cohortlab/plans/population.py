@@ -110,32 +110,30 @@ def population_comparison(
 
 def first_leg_per_transfer(valid_since: DataFrame) -> DataFrame:
     """Earliest valid leg of every transfer since the cutoff, and its number of valid legs."""
-    first = F.min(
-        F.struct(F.col("created_ts"), F.col("movement_id").isNull(), F.col("movement_id"), F.col("amount"))
-    ).alias("_f")
+    # One number orders the legs: microseconds, then movement id, nulls last. With fixed-width buffers
+    # Spark combines legs in a hash table before the shuffle instead of sorting every row.
+    micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', created_ts)").cast("decimal(18,0)")
+    place = F.coalesce(F.col("movement_id").cast("decimal(19,0)"), F.lit(2**63).cast("decimal(19,0)"))
+    order = (micros * F.lit(10**19).cast("decimal(20,0)")).cast("decimal(38,0)") + place
     return (
         valid_since.filter(F.col("transfer_id").isNotNull())
+        .withColumn("_order", order.cast("decimal(38,0)"))
         .groupBy("profile_id", "transfer_id")
-        .agg(first, F.count(F.lit(1)).alias("valid_legs"))
-        .select(
-            "profile_id",
-            "transfer_id",
-            F.col("_f.movement_id").alias("first_movement_id"),
-            F.col("_f.created_ts").alias("first_created_ts"),
-            F.col("_f.amount").alias("first_amount"),
-            "valid_legs",
+        .agg(
+            F.min_by("movement_id", "_order").alias("first_movement_id"),
+            F.min("created_ts").alias("first_created_ts"),
+            F.min_by("amount", "_order").alias("first_amount"),
+            F.count(F.lit(1)).alias("valid_legs"),
         )
     )
 
 
 def existing_user_share(anchored: DataFrame, movements: DataFrame) -> DataFrame:
     """Share of anchored respondents (before sampling) with a valid movement before their anchor."""
-    mv = C.valid_movements(movements).select("profile_id", "created_ts").alias("m")
-    a = anchored.select("profile_id", "verification_start_ts", "had_kyc_contact").alias("a")
-    existing = a.join(
-        mv, (F.col("m.profile_id") == F.col("a.profile_id")) & (F.col("m.created_ts") < F.col("a.verification_start_ts")), "left_semi"
-    ).select(F.col("profile_id"), F.lit(1).alias("_e"))
-    flagged = anchored.select("profile_id", "had_kyc_contact").join(existing, "profile_id", "left")
+    # Each profile's earliest movement settles the question, so a heavy profile is one row in the join.
+    earliest = C.valid_movements(movements).groupBy("profile_id").agg(F.min("created_ts").alias("_first"))
+    flagged = anchored.select("profile_id", "had_kyc_contact", "verification_start_ts").join(earliest, "profile_id", "left")
+    flagged = flagged.withColumn("_e", F.when(F.col("_first") < F.col("verification_start_ts"), 1))
     per_arm = flagged.groupBy(F.col("had_kyc_contact").cast("string").alias("arm")).agg(
         F.count(F.lit(1)).alias("anchored"), F.count("_e").alias("existing")
     )

@@ -285,21 +285,18 @@ def maintain_outcomes(
     cfg = cfg or StudyConfig()
     schema = _rollup_schema(spark, cohort)
     table = KeyedTable(f"{paths.output}/outcomes", schema, ["profile_id"])
-    stream = _read_landing(spark, paths.landing, MONEY_MOVEMENTS, files_per_batch).select("profile_id", "loaded_ts")
+    stream = _read_landing(spark, paths.landing, MONEY_MOVEMENTS, files_per_batch).select("profile_id")
     cohort_ids = cohort.select("profile_id")
     # Every batch's members are a subset of the cohort, so its size bounds theirs: within the
     # broadcast limit, the members are broadcast and the landed movements are never shuffled.
     cohort_rows = cohort.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upto = batch.agg(F.max("loaded_ts")).first()[0]
         touched = batch.select("profile_id").distinct().join(cohort_ids, "profile_id", "left_semi")
         if not [v for v in table.versions(spark) if v < batch_id]:
             touched = cohort_ids
         members = cohort.join(touched, "profile_id", "left_semi")
         so_far = spark.read.schema(MONEY_MOVEMENTS).option("recursiveFileLookup", "true").parquet(landed)
-        if upto is not None:
-            so_far = so_far.filter(F.col("loaded_ts") <= F.lit(upto))
         table.upsert(_outcomes(members, so_far, cfg, cohort_rows), batch_id)
 
     return _run(stream.writeStream.foreachBatch(write), paths.checkpoint, available_now)

@@ -79,3 +79,25 @@ def test_csv_missing_columns(spark):
     export_csv(df.drop("survey_date"), without_required)
     with pytest.raises(MissingColumn, match="survey_date"):
         read_csv(spark, without_required, EXTRACT, EXTRACT_OPTIONAL)
+
+
+def test_only_whole_json_objects_count(spark):
+    """Made-up messages around the edges of what is one valid JSON object."""
+    cases = {
+        '\n\t{"profileId": 3}': 3,
+        '{"profileId": 3} \n': 3,
+        '{"profileId": 2, "profileId": 3}': 3,
+        '{"profileId": 3} trailing': None,
+        '{"profileId": 3}, "#end"': None,
+        '{"profileId": 3}{}': None,
+        '[{"profileId": 3}]': None,
+        '"text"': None,
+        "": None,
+    }
+    found = {r.message_id: (r.is_object, r.profile_id) for r in parse_messages(_messages(spark, cases)).collect()}
+    assert found == {i: (want is not None, want) for i, want in enumerate(cases.values())}
+
+
+def test_line_break_ends_no_date(spark):
+    text = '{"submittedDate": "2024-10-14 09:31:22\\n"}'
+    assert parse_messages(_messages(spark, [text])).first().submitted_ts is None
