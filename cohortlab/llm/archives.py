@@ -23,6 +23,8 @@ from cohortlab.llm.linking import checkpointed
 READ_BYTES = 1 << 20
 #: Payloads from this size on are stored once; smaller ones aren't worth a reference.
 SHARED_BYTES = 1000
+#: Most tasks that archives are dealt to.
+MOST_TASKS = 20_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVES = "archive string, offsets string, records bigint"
 
@@ -128,7 +130,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
                 index = write_array(target, np.array(offsets, dtype=np.int64))
                 yield pa.record_batch({"archive": [archive], "offsets": [index], "records": pa.array([len(offsets) - 1], pa.int64())})
 
-    return checkpointed(found.repartition("path").mapInArrow(run, ARCHIVES))
+    return checkpointed(found.repartition(max(1, min(found.count(), MOST_TASKS))).mapInArrow(run, ARCHIVES))
 
 
 def parse_record(record: bytes) -> dict:
@@ -169,7 +171,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows = [parse_record(zlib.decompress(source.read_at(b - a, a), 31)) for a, b in zip(part, part[1:], strict=False)]
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.repartition("archive").mapInArrow(
+    return archives.repartition(max(1, min(archives.count(), MOST_TASKS))).mapInArrow(
         run,
         "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary",
     )

@@ -32,7 +32,7 @@ from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_gro
 #: Bytes of the q-gram that names a bucket, and of the longer parts that two equal strings share around it.
 GRAM, PART = 20, 32
 #: Text per batch of records, text per kernel call (small arrays stay in cache), text per bucket task.
-BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 22, 1 << 18, 1 << 23
+BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
 PLACE = np.uint64((1 << 21) - 1)
 VALUE = odd_constants(256, 21)
 FACTORS = odd_constants(64, 22)
@@ -273,7 +273,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
     parts = max(1, -(-total // TASK_BYTES))
 
     def settled(sent: DataFrame, judge: ArrowStage) -> DataFrame:
-        return sent.repartition("part").sortWithinPartitions("part").mapInArrow(judge, DECIDED)
+        return sent.repartition(min(parts, MOST_TASKS), "part").sortWithinPartitions("part").mapInArrow(judge, DECIDED)
 
     # Both joins below read the texts through the same exchange, which Spark then runs once.
     known = texts.where("doc_id is not null")
