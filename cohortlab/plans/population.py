@@ -112,12 +112,13 @@ def first_leg_per_transfer(valid_since: DataFrame) -> DataFrame:
     """Earliest valid leg of every transfer since the cutoff, and its number of valid legs."""
     # One number orders the legs: microseconds, then movement id, nulls last. With fixed-width buffers
     # Spark combines legs in a hash table before the shuffle instead of sorting every row.
-    micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', created_ts)").cast("decimal(18,0)")
-    place = F.coalesce(F.col("movement_id").cast("decimal(19,0)"), F.lit(2**63).cast("decimal(19,0)"))
-    order = (micros * F.lit(10**19).cast("decimal(20,0)")).cast("decimal(38,0)") + place
+    order = F.expr(
+        "cast(cast(timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', created_ts) as decimal(18,0))"
+        " * 10000000000000000000BD + coalesce(cast(movement_id as decimal(20,0)), 9223372036854775808BD) as decimal(38,0))"
+    )
     return (
         valid_since.filter(F.col("transfer_id").isNotNull())
-        .withColumn("_order", order.cast("decimal(38,0)"))
+        .withColumn("_order", order)
         .groupBy("profile_id", "transfer_id")
         .agg(
             F.min_by("movement_id", "_order").alias("first_movement_id"),
