@@ -33,6 +33,8 @@ from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_gro
 GRAM, PART = 20, 32
 #: Text per batch of records, text per kernel call (small arrays stay in cache), text per bucket task.
 BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
+#: Most tasks that share the parts; beyond them a task takes several, one after the other.
+MOST_TASKS = 20_000
 PLACE = np.uint64((1 << 21) - 1)
 VALUE = odd_constants(256, 21)
 FACTORS = odd_constants(64, 22)
