@@ -10,6 +10,7 @@ are remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: How much worse than the worst piece a character without any piece scores.
 UNKNOWN_PENALTY = 10.0
 #: Remembered words per task, and the longest one remembered.
-MEMO_WORDS, MEMO_CHARS = 200_000, 40
+MEMO_WORDS, MEMO_CHARS = 600_000, 40
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class Codec(dict):
         return best[-1], ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.segment(word)[1], dtype=np.int32).tobytes()
+        ids = array("i", self.segment(word)[1]).tobytes()
         if len(word) <= MEMO_CHARS:
             if len(self) >= MEMO_WORDS:
                 self.clear()
