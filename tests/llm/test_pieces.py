@@ -12,9 +12,8 @@ def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def best_score(word, vocabulary):
+def best_score(word, known):
     """Highest piece sum of ``word``, trying every piece at every place."""
-    known = {p: s for p, s, k in zip(vocabulary.pieces, vocabulary.scores, vocabulary.kinds, strict=True) if k == NORMAL}
     best = [0.0] + [float("-inf")] * len(word)
     for end in range(1, len(word) + 1):
         for begin in range(max(0, end - 48), end):
@@ -34,10 +33,11 @@ def test_no_segmentation_scores_higher(spark, data_dir, model_path):
     words = {w for r in docs.collect() for w in r.text.split()[:200]}
     vocabulary = load_vocabulary(model_path)
     codec = Codec(vocabulary)
+    known = {p: s for p, s, k in zip(vocabulary.pieces, vocabulary.scores, vocabulary.kinds, strict=True) if k == NORMAL}
     for word in words:
         score, ids = codec.segment("▁" + word)
         assert "".join(vocabulary.pieces[i] for i in ids) == "▁" + word
-        assert score == sum(vocabulary.scores[i] for i in ids) == best_score("▁" + word, vocabulary)
+        assert score == sum(vocabulary.scores[i] for i in ids) == best_score("▁" + word, known)
 
 
 def test_odd_texts(spark, model_path):
