@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -81,23 +82,19 @@ class Codec(dict):
 
     def segment(self, word: str) -> tuple[float, list[int]]:
         """Highest total score of ``word`` and the piece ids that reach it."""
-        if not len(self.automaton):
-            matches = iter(())
-        else:
-            matches = self.automaton.iter(word)
-        best, arcs, match = [0.0], [], next(matches, None)
-        for end, char in enumerate(word):
-            top, arc = (float("-inf"), None) if char in self.single else (best[end] + self.floor, (1, -1))
-            while match and match[0] == end:
-                length, score, piece = match[1]
-                if (score := best[end + 1 - length] + score) > top:
-                    top, arc = score, (length, piece)
-                match = next(matches, None)
-            best.append(top)
-            arcs.append(arc)
+        matches = self.automaton.iter(word) if len(self.automaton) else ()
+        if not self.single.issuperset(word):
+            lone = [(end, (1, self.floor, -1)) for end, char in enumerate(word) if char not in self.single]
+            matches = sorted([*lone, *matches], key=itemgetter(0))
+        best = [0.0] + [float("-inf")] * len(word)
+        arcs = [(0, 0.0, -1)] * len(word)
+        for end, arc in matches:
+            score = best[end + 1 - arc[0]] + arc[1]
+            if score > best[end + 1]:
+                best[end + 1], arcs[end] = score, arc
         ids, at = [], len(word)
         while at:
-            length, piece = arcs[at - 1]
+            length, _, piece = arcs[at - 1]
             if piece >= 0:
                 ids.append(piece)
             elif self.byte_ids:
