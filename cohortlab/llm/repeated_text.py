@@ -89,7 +89,8 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Arrays:
     first, last = begin[cut], begin[np.append(cut[1:], len(begin))[: len(cut)] - 1]
     run = mix(whole[first] + whole[last] * FACTORS[40] + (last - first).astype(np.uint64))
     anchor = anchor[cut]
-    gram = (grams[anchor] >> np.uint64(32)).astype(np.uint32)
+    # The smallest of many ids are small numbers; mixed again, they spread over all parts.
+    gram = (mix(grams[anchor]) >> np.uint64(32)).astype(np.uint32)
     reach = PART - GRAM
     left = np.where(first <= anchor - reach, parts[np.maximum(anchor - reach, 0)] >> np.uint64(48) | np.uint64(1), 0)
     right = np.where(last > anchor - reach, parts[anchor] >> np.uint64(48) | np.uint64(1), 0)
