@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.text import whole_groups
-from cohortlab.session import checkpoint_dir
+from cohortlab.session import checkpoint_dir, new_run_dir
 
 #: Most members of a group that one task compares with each other.
 BLOCK_ROWS = 4096
@@ -27,6 +27,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as compressed columns: for many rows of plain numbers it takes far less disk."""
+    folder = new_run_dir(df.sparkSession, "steps")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest id reachable from each id of ``edges`` (a, b: bigint): columns id, component.
 

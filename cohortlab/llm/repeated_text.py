@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.linking import checkpointed
+from cohortlab.llm.linking import written
 from cohortlab.llm.packing import PACKED, Arrays, outgoing, unpacked
 from cohortlab.llm.text import chunks, mix, odd_constants, text_bytes, whole_groups
 
@@ -280,7 +280,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50) -> DataFrame:
 
     # Both joins below read the texts through the same exchange, which Spark then runs once.
     known = texts.where("doc_id is not null")
-    runs = checkpointed(settled(known.mapInArrow(_send_runs(length, parts), PACKED), _settle_runs))
+    runs = written(settled(known.mapInArrow(_send_runs(length, parts), PACKED), _settle_runs))
     unclear = runs.where("code % 2 = 1").groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
     strings = settled(known.join(unclear, "doc_id").mapInArrow(_send_strings(length, parts), PACKED), _settle_strings)
     gone = runs.where("code % 2 = 0").union(strings).groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
