@@ -57,13 +57,14 @@ def _signatures(config: NearDuplicateConfig) -> Callable[[Iterator[pa.RecordBatc
             sets = [distinct(grams[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            least = np.zeros((len(sets), len(factors)), dtype=np.uint32)
+            # Low halves of the minima: they differ as surely for the search, and what links is confirmed on full sets.
+            least = np.zeros((len(sets), len(factors)), dtype=np.uint16)
             keys = np.zeros((2, len(sets)), dtype=np.int64)
             if len(full):
                 flat = np.concatenate(sets)
                 starts = (np.cumsum(sizes) - sizes)[full]
                 for j, factor in enumerate(factors):
-                    least[full, j] = np.minimum.reduceat(mix_light(flat, factor), starts)
+                    least[full, j] = np.minimum.reduceat(mix_light(flat, factor), starts).astype(np.uint16)
                 keys[0, full] = np.add.reduceat(flat, starts).view(np.int64)
                 keys[1, full] = np.add.reduceat(mix(flat), starts).view(np.int64)
             yield pa.record_batch(
@@ -91,7 +92,7 @@ def _band_keys(config: NearDuplicateConfig) -> Callable[[Iterator[pa.RecordBatch
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32)
+            table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16)
             table = table.reshape(batch.num_rows, config.bands, config.band_rows).astype(np.uint64)
             keys = mix((table * factors).sum(axis=2, dtype=np.uint64) + np.arange(config.bands, dtype=np.uint64))
             yield pa.record_batch(
@@ -108,7 +109,7 @@ def _posterior_matcher(config: NearDuplicateConfig) -> Callable:
     ]
 
     def load(payloads: pa.ChunkedArray) -> Callable[[int, np.ndarray], np.ndarray]:
-        table = np.frombuffer(b"".join(payloads.to_pylist()), dtype=np.uint32).reshape(len(payloads), width)
+        table = np.frombuffer(b"".join(payloads.to_pylist()), dtype=np.uint16).reshape(len(payloads), width)
 
         def match(i: int, others: np.ndarray) -> np.ndarray:
             alive, equal = np.arange(len(others)), np.zeros(len(others), dtype=np.int64)
