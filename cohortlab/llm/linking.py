@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        large = large.where("a != b").union(least.where("a != root")).distinct()
+        large = large.where("a != b").union(least.where("a != root"))
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b")
         edges = checkpointed(small.union(least).distinct())
