@@ -166,6 +166,14 @@ def band_contact_tenure_medians(spark: SparkSession, source_dir: str) -> DataFra
     """See ``Study.band_contact_tenure_medians``."""
     return _study(spark, source_dir).band_contact_tenure_medians()
 
+def contact_dose_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion and follow-on transfers by number of exposure contacts."""
+    return _study(spark, source_dir).contact_dose_response()
+
+def exposure_lag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from the first exposure contact to the survey, by arm and score band."""
+    return _study(spark, source_dir).exposure_lag_summary()
+
 def time_to_first_transfer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """See ``Study.time_to_first_transfer_summary``."""
     return _study(spark, source_dir).time_to_first_transfer_summary()

@@ -13,6 +13,7 @@ from cohortlab.plans.study import Study
 # Tables of the study in the order they are built; each is a Study attribute or method.
 REPORT_TABLES = (
     "survey_responses",
+    "contact_cases",
     "anchored_exposure",
     "balanced_cohort",
     "prior_activity",
@@ -28,6 +29,9 @@ REPORT_TABLES = (
     "case_key_mismatches",
     "population_comparison",
     "existing_user_share",
+    "first_leg_per_transfer",
+    "amount_quantiles_approx",
+    "transferring_profiles_approx",
     "arm_headline",
     "cohort_overview",
     "conversion_by_contact",
@@ -41,6 +45,8 @@ REPORT_TABLES = (
     "band_contact_summary",
     "band_contact_tenure_medians",
     "tenure_contact_summary",
+    "contact_dose_response",
+    "exposure_lag_summary",
     "time_to_first_transfer_summary",
     "time_to_second_transfer",
     "transfer_ordinals",

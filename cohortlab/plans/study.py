@@ -246,6 +246,12 @@ class Study:
     def band_contact_tenure_medians(self) -> DataFrame:
         return S.band_contact_tenure_medians(self.converters, self.cfg.high_band_min)
 
+    def contact_dose_response(self) -> DataFrame:
+        return S.contact_dose_response(self.profile_rollup)
+
+    def exposure_lag_summary(self) -> DataFrame:
+        return S.exposure_lag_summary(self.balanced_cohort, self.cfg.high_band_min)
+
     def time_to_first_transfer_summary(self) -> DataFrame:
         return S.time_to_first_transfer_summary(self.converters)
 

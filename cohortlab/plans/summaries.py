@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import round_half_even, score_band
+from cohortlab.functions.columns import days_between_ts, round_half_even, score_band
 from cohortlab.operators.quantiles import group_quantiles
 
 
@@ -233,6 +233,46 @@ def band_contact_tenure_medians(converters: DataFrame, high_min: int = 6) -> Dat
     )
 
 
+def contact_dose_response(rollup: DataFrame) -> DataFrame:
+    """Conversion and follow-on count by number of contacts (0, 1, 2, 3+; all always), to see whether effects grow."""
+    count = F.col("kyc_contact_count")
+    followon = F.when((F.col("converted") == 1) & (F.col("send_count") >= 1), F.col("send_count") - 1)
+    cells = rollup.groupBy(F.when(count >= 3, "3+").otherwise(count.cast("string")).alias("contacts")).agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.sum("converted").cast("bigint").alias("converters"),
+        F.avg(followon).alias("mean_followon"),
+        F.median(followon).cast("double").alias("median_followon"),
+    )
+    return _domain(rollup.sparkSession, contacts=["0", "1", "2", "3+"]).join(cells, "contacts", "left").select(
+        "contacts",
+        F.coalesce("profiles", F.lit(0)).cast("bigint").alias("profiles"),
+        F.coalesce("converters", F.lit(0)).cast("bigint").alias("converters"),
+        _rate("converters", "profiles").alias("rate"),
+        "mean_followon",
+        "median_followon",
+    )
+
+
+def exposure_lag_summary(cohort: DataFrame, high_min: int = 6) -> DataFrame:
+    """Days from the first contact to the survey per arm and score band; controls have no lag, so nulls."""
+    keys = ["had_kyc_contact", "ces_band"]
+    lags = cohort.select(
+        "had_kyc_contact",
+        score_band(F.col("ces_score"), high_min).alias("ces_band"),
+        days_between_ts(F.col("first_kyc_contact_ts"), F.col("survey_ts")).alias("lag"),
+    )
+    cells = lags.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.avg("lag").alias("mean_days"),
+        F.min("lag").alias("min_days"),
+        F.max("lag").alias("max_days"),
+    )
+    quartiles = group_quantiles(lags, keys, "lag", {"q1_days": 0.25, "median_days": 0.5, "q3_days": 0.75})
+    return cells.join(quartiles, keys, "left").select(
+        *keys, "profiles", "mean_days", "min_days", "q1_days", "median_days", "q3_days", "max_days"
+    )
+
+
 def time_to_first_transfer_summary(converters: DataFrame) -> DataFrame:
     t = F.col("time_to_first_transfer")
     return converters.groupBy("had_kyc_contact").agg(
