@@ -12,7 +12,8 @@ To avoid moving a row per byte, neighbouring strings that share their smallest q
 3. runs that differ as a whole but share a longer part around the q-gram are refined to single strings.
 
 Equal runs and strings are combined within each batch before they are shuffled, so a passage in a
-third of all documents sends one record per batch to its bucket.
+third of all documents sends one record per batch to its bucket. Where a batch has already refined runs
+of a bucket, the other batches' runs there are refined too, as they may share strings with any of them.
 """
 
 from __future__ import annotations
@@ -114,8 +115,11 @@ def _decided(doc: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
 
 
 def _judge_runs(gram: np.ndarray, run: np.ndarray, parts: Arrays, doc: np.ndarray, mixed: np.ndarray) -> Arrays:
-    """Per run: an earlier document has the same run; another document's different run shares a part with
-    it; it is the first of those that share that part."""
+    """Per run: an earlier document has the same run; it has to be refined; it is the first of its bucket to be.
+
+    A run is refined where another document's different run shares a part with it, and where its bucket
+    holds a ``mixed`` run: that one stands for all that its batch refined, whatever their parts.
+    """
     order = np.lexsort((doc, run, gram))
     g, r, d = gram[order], run[order], doc[order]
     new_gram = np.concatenate([[True], g[1:] != g[:-1]])
@@ -123,8 +127,9 @@ def _judge_runs(gram: np.ndarray, run: np.ndarray, parts: Arrays, doc: np.ndarra
     gone, shared, lead = np.zeros((3, len(order)), dtype=bool)
     gone[order] = d > d[np.flatnonzero(new_run)[np.cumsum(new_run) - 1]]
     starts = np.flatnonzero(new_gram)
-    several = (np.add.reduceat(new_run, starts, dtype=np.int64) > 1) | (np.maximum.reduceat(mixed[order], starts) > 0)
-    several = order[several[np.cumsum(new_gram) - 1]]
+    bucket = np.cumsum(new_gram) - 1
+    shared[order] = (np.maximum.reduceat(mixed[order], starts) > 0)[bucket]
+    several = order[(np.add.reduceat(new_run, starts, dtype=np.int64) > 1)[bucket]]
     for part in parts:
         rows = several[part[several] > 0]
         if not len(rows):
@@ -134,9 +139,9 @@ def _judge_runs(gram: np.ndarray, run: np.ndarray, parts: Arrays, doc: np.ndarra
         new = np.concatenate([[True], key[1:] != key[:-1]])
         starts, group = np.flatnonzero(new), np.cumsum(new) - 1
         differ = [np.minimum.reduceat(x[rows], starts) != np.maximum.reduceat(x[rows], starts) for x in (run, doc)]
-        hit = (differ[0] & differ[1]) | (np.maximum.reduceat(mixed[rows], starts) > 0)
-        shared[rows] |= hit[group]
-        lead[rows[starts]] |= hit
+        shared[rows] |= (differ[0] & differ[1])[group]
+    refined = order[shared[order]]
+    lead[refined[np.unique(gram[refined], return_index=True)[1]]] = True
     return gone, shared, lead
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 
@@ -45,3 +46,20 @@ def test_rows_without_id_stay_whole(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
     rows = remove_repeated_text(docs).select("doc_id", "n_removed").collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0), (1, 0), (2, 80)]
+
+
+def letters(rng, n):
+    return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3), (3, 2, 1), (2, 3, 1)])
+def test_partners_in_another_batch(spark, ids):
+    """The first document shares its start with one in its batch, and its end with one in another batch."""
+    rng, together, apart = random.Random(5), [], []
+    for k in range(0, 300, 3):
+        start, middle, end = (letters(rng, n) for n in (40, 30, 40))
+        together += [(k + ids[0], start + middle + end), (k + ids[1], start + middle + letters(rng, 40))]
+        apart.append((k + ids[2], letters(rng, 40) + middle + end))
+    rows = spark.sparkContext.parallelize([together, apart], 2).flatMap(list)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(remove_repeated_text(docs)) == expected(together + apart, 50)
