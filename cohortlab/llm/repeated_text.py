@@ -36,6 +36,7 @@ GRAM, PART = 20, 32
 BATCH_BYTES, KERNEL_BYTES, TASK_BYTES = 1 << 23, 1 << 18, 1 << 23
 #: Most tasks that share the parts; beyond them a task takes several, one after the other.
 MOST_TASKS = 20_000
+#: Bits of an offset within one kernel call.
 PLACE = np.uint64((1 << 21) - 1)
 VALUE = odd_constants(256, 21)
 FACTORS = odd_constants(64, 22)
@@ -76,7 +77,7 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Arrays:
 
     Per run: gram id, run id, ids of the part that ends with the gram and the part that begins with it,
     text index, first offset and number of strings. Every string of a run holds at least one of the two
-    parts; the id is 0 where no string of the run holds it.
+    parts; the id is 0 where no string of the run holds it. ``data`` may have up to 2 MiB.
     """
     if len(data) < length:
         types = (np.uint32, np.uint64, np.uint16, np.uint16, np.int64, np.int64, np.int64)
@@ -152,8 +153,12 @@ def _send_runs(length: int, parts: int) -> ArrowStage:
         for batch in chunks(batches, limit=BATCH_BYTES):
             found, base = [], 0
             for piece in chunks([batch], limit=KERNEL_BYTES):
-                *ids, text, place, strings = text_runs(*text_bytes(piece.column("text")), length)
-                found.append((*ids, text + base, _code(place, strings, 0)))
+                data, offsets = text_bytes(piece.column("text"))
+                # Only a text that comes alone takes several spans; each of its strings lies whole in one of them.
+                for begin in range(0, max(len(data) - length, 0) + 1, KERNEL_BYTES):
+                    span = data[begin : begin + KERNEL_BYTES + length - 1]
+                    *ids, text, place, strings = text_runs(span, np.minimum(offsets, len(span)), length)
+                    found.append((*ids, text + base, _code(place + begin, strings, 0)))
                 base += piece.num_rows
             gram, whole, left, right, text, code = (np.concatenate(c) for c in zip(*found, strict=True))
             if not len(gram):

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from cohortlab.llm.repeated_text import remove_repeated_text
+from cohortlab.llm.repeated_text import KERNEL_BYTES, remove_repeated_text
 
 
 def expected(rows, length):
@@ -63,3 +63,23 @@ def test_partners_in_another_batch(spark, ids):
     rows = spark.sparkContext.parallelize([together, apart], 2).flatMap(list)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert found(remove_repeated_text(docs)) == expected(together + apart, 50)
+
+
+@pytest.mark.parametrize("ids", [(1, 2), (2, 1)])
+def test_passage_far_into_a_long_text(spark, ids):
+    rng = random.Random(6)
+    passage = letters(rng, 300)
+    rows = [(ids[0], letters(rng, (1 << 21) + 1000) + passage + letters(rng, 100)), (ids[1], "é" + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2, "doc_id")
+    result = {i: row[:3] for i, row in found(remove_repeated_text(docs)).items()}
+    sizes = {i: len(text.encode()) for i, text in rows}
+    assert result == {1: (sizes[1], 0, 0), 2: (sizes[2], 300, 1)}
+
+
+def test_repeats_where_a_long_text_is_cut(spark):
+    """A long text is judged in spans; passages and periods that cross their borders still match."""
+    rng = random.Random(7)
+    text = letters(rng, KERNEL_BYTES - 150) + "abcdefg" * 40 + letters(rng, KERNEL_BYTES - 200) + letters(rng, 300)
+    rows = [(2, text), (1, text[KERNEL_BYTES - 90 : KERNEL_BYTES + 60]), (3, "x" + text[2 * KERNEL_BYTES - 120 :][:200])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(remove_repeated_text(docs)) == expected(rows, 50)
