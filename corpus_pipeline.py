@@ -7,10 +7,12 @@ returns the columns of documents; the last returns piece ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.llm.decontamination import drop_leaking
 from cohortlab.llm.jobs import LEAST_QUALITY, table, vocabulary_path
 from cohortlab.llm.line_quality import keep_good, train_line_model
+from cohortlab.llm.linking import written
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.personal_data import redact
 from cohortlab.llm.pieces import encode_texts, load_vocabulary
@@ -23,8 +25,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Rows that repeat an id are documents of their own unless their texts are equal too. A row without id
+    stays only where no document of its group has one.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    # Written once, so that the generated keys stay with their rows.
+    rows = written(docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -70,3 +70,11 @@ def test_pipeline_keeps_document_columns(spark, data_dir):
     assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1] > 0.5 * counts[0]
     encoded = corpus_pipeline.run(spark, source)
     assert encoded.count() == counts[-1] and encoded.where("not restored").count() == 0
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (None, one), (2, two), (2, three), (3, three), (None, four), (None, four), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (2, three), (None, four), (5, None)], key=str)
