@@ -147,7 +147,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS
     """Fit on up to ``limit`` labelled documents (doc_id, text; doc_id, quality 0 or 1).
 
     Beyond the limit the documents with the smallest hash of their id are taken, which is a random but
-    reproducible sample. Their line features, not their texts, come to the driver.
+    reproducible sample. The features of all their lines, not their texts, come to the driver.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
@@ -155,7 +155,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             features, _, bounds = line_features(*text_bytes(batch.column("text")))
-            rows = [_spread(features[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+            features = features.astype(np.float32)
+            rows = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "features": pa.array(rows, pa.binary())})
 
     found = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(run, "doc_id bigint, quality int, features binary")
@@ -170,12 +171,6 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS
     return fit(np.concatenate(tables).astype(float), bounds, np.array([r.quality for r in rows]))
 
 
-def _spread(features: np.ndarray, most: int = 12) -> np.ndarray:
-    """At most ``most`` lines of a text, evenly spread, as training rows of bounded size."""
-    at = np.unique(np.linspace(0, len(features) - 1, min(len(features), most)).astype(int)) if len(features) else []
-    return features[at].astype(np.float32)
-
-
 def _score(batch: pa.RecordBatch, model: LineModel) -> np.ndarray:
     features, lengths, bounds = line_features(*text_bytes(batch.column("text")))
     good, _ = marginals(((features - model.mean) / model.scale) @ model.weights, bounds, model.keep)

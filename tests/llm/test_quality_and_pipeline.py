@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cohortlab.llm import jobs
-from cohortlab.llm.line_quality import fit, keep_good, marginals, score_quality, train_line_model
+from cohortlab.llm import jobs, line_quality
+from cohortlab.llm.line_quality import fit, keep_good, line_features, marginals, score_quality, train_line_model
+from cohortlab.llm.text import text_bytes
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -45,6 +47,16 @@ def test_fit_learns_from_neighbours():
     assert model.keep.min() > 0
 
 
+def test_training_sees_all_lines_in_order(spark, monkeypatch):
+    texts = ["\n".join(f"Line {k}" + "!" * (k % 7) for k in range(n)) for n in (40, 25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int")
+    monkeypatch.setattr(line_quality, "fit", lambda *given: given)
+    features, bounds, quality = train_line_model(docs, labels)
+    assert list(bounds) == [0, 40, 65] and list(quality) == [0, 1]
+    assert features == pytest.approx(line_features(*text_bytes(pa.array(texts)))[0], rel=1e-6)
+
+
 def test_odd_documents(spark, data_dir):
     texts = [None, "", " \n\n ", "a", "x" * 100_000, "\n".join(["The same line."] * 5000), "é\té"]
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, score double")
