@@ -15,10 +15,11 @@ with log link, logistic, and least squares.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from cohortlab.functions.distributions import normal_two_sided, student_t_two_si
 from cohortlab.functions.special import digamma, lgamma, trigamma
 
 
-# Distinct outcome values brought to the driver for the outcome-only terms of the NB2 likelihood.
+# Most distinct outcome values brought to the driver for the outcome-only terms of the NB2 likelihood;
+# with more, Spark sums those terms.
 MAX_OUTCOME_VALUES = 200_000
 
 
@@ -87,6 +89,10 @@ class _Backend:
     def sums(self, b: np.ndarray, fn: TermFn, vec: Sequence[str], mat: Sequence[str], scalar: Sequence[str]) -> dict:
         raise NotImplementedError
 
+    def outcome_sums(self, fn: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Weighted sums over all outcomes of each row that ``fn`` gives for an array of outcome values."""
+        return fn(self.ys) @ self.yw
+
 
 class _Local(_Backend):
     def __init__(self, y: np.ndarray, x: np.ndarray, w: np.ndarray):
@@ -113,14 +119,26 @@ class _Distributed(_Backend):
         self.table, self.y, self.xs, self.w = table, y, list(xs), w
         first = table.agg(F.sum(w).alias("n")).first()
         self.n = int(first["n"] or 0)
-        outcomes = table.groupBy(y).agg(F.sum(w).alias("w")).limit(max_outcomes + 1).collect()
+        grouped = table.groupBy(F.col(y).cast("double").alias("y")).agg(F.sum(w).alias("w"))
+        outcomes = grouped.limit(max_outcomes + 1).collect()
         if len(outcomes) > max_outcomes:
-            # The outcome-only terms of NB2 need the outcome's distinct values on the driver.
             self.ys = self.yw = None
+            self.outcomes = grouped.persist()
         else:
             self.ys = np.array([float(r[0]) for r in outcomes])
             self.yw = np.array([float(r[1]) for r in outcomes])
 
+    def outcome_sums(self, fn):
+        if self.ys is not None:
+            return super().outcome_sums(fn)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [fn(b.column("y").to_numpy()) @ b.column("w").to_numpy() for b in batches if b.num_rows]
+            if sums:
+                yield pa.record_batch({"sums": pa.array([np.sum(sums, axis=0)], pa.list_(pa.float64()))})
+
+        return np.sum([r.sums for r in self.outcomes.mapInArrow(run, "sums array<double>").collect()], axis=0)
+
     def sums(self, b, fn, vec, mat, scalar):
         eta = F.lit(0.0)
         for bj, xj in zip(b, self.xs):
@@ -262,10 +280,13 @@ def _nb_state(backend: _Backend, b: np.ndarray, theta: float):
     """Log-likelihood, gradient and Hessian in (b, theta = log alpha)."""
     r = math.exp(-theta)
     s = backend.sums(b, _nb_terms(r), ["g", "hbr"], ["h"], ["sr", "hrr", "ll"])
-    ys, yw = backend.ys, backend.yw
-    ll = s["ll"] + float(np.sum(yw * (lgamma(ys + r) - lgamma(r) - lgamma(ys + 1.0))))
-    g_r = s["sr"] + float(np.sum(yw * (digamma(ys + r) - digamma(r))))
-    h_rr = s["hrr"] + float(np.sum(yw * (trigamma(ys + r) - trigamma(r))))
+
+    def outcome_terms(ys: np.ndarray) -> np.ndarray:
+        return np.stack(
+            [lgamma(ys + r) - lgamma(r) - lgamma(ys + 1.0), digamma(ys + r) - digamma(r), trigamma(ys + r) - trigamma(r)]
+        )
+
+    ll, g_r, h_rr = (s[k] + float(v) for k, v in zip(("ll", "sr", "hrr"), backend.outcome_sums(outcome_terms), strict=True))
     p = len(b)
     grad = np.zeros(p + 1)
     grad[:p] = s["g"]
@@ -283,8 +304,6 @@ def fit_negbin(backend: _Backend, terms: Sequence[str], max_iter: int = 200) ->
     Raises ``FitError`` when the likelihood has no maximum with alpha > 0 (alpha heads to 0, as
     for under-dispersed counts) or when standard errors are undefined.
     """
-    if backend.ys is None:
-        raise FitError("too many distinct outcome values for the negative binomial fit")
     p = len(terms)
     b0, ok = _newton(backend, _poisson_start(backend, p), _poisson_terms)
     if not ok:

@@ -206,3 +206,15 @@ def test_group_quantiles_without_keys(spark):
     row = group_quantiles(df, [], "v", {"q": 0.95}, 8, direct_distinct=0).collect()[0]
     assert row["n"] == 500
     assert row["q"] == pytest.approx(float(np.quantile(values, 0.95)), rel=1e-12)
+
+
+def test_count_family_does_not_depend_on_the_number_of_outcomes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 2, 400)
+    y = rng.negative_binomial(2, 2 / (2 + np.exp(1 + 0.5 * x)))
+    d = _design(spark, [(float(a), 1.0, float(b)) for a, b in zip(y, x)])
+    local = glm.fit(d, "y", ["Intercept", "x"], "count")
+    monkeypatch.setattr(glm, "MAX_OUTCOME_VALUES", 3)
+    many = glm.fit(d, "y", ["Intercept", "x"], "count", local_rows=1)
+    assert many.family == local.family == "NegBin"
+    assert many.coef == pytest.approx(local.coef, rel=1e-6) and many.alpha == pytest.approx(local.alpha, rel=1e-6)
