@@ -12,6 +12,7 @@ from cohortlab.llm import archives, chat, decontamination, embeddings, personal_
 from cohortlab.llm.language_model import fit_language_model, score_texts
 from cohortlab.llm.line_quality import score_quality, train_line_model
 from cohortlab.llm.near_duplicates import near_duplicates
+from cohortlab.llm.periodic_runs import periodic_runs
 from cohortlab.llm.pieces import encode_texts, load_vocabulary
 from cohortlab.llm.repeated_text import remove_repeated_text
 from cohortlab.session import new_run_dir
@@ -93,3 +94,17 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training texts of the conversations that no longer logged one begins with."""
     return chat.chat_texts(table(spark, source_dir, "conversations"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of every document: their number, the longest one, and hashes of the list and of the collapsed text."""
+    found, longest = periodic_runs(docs), F.col("longest")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
