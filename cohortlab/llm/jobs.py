@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm import archives, chat, decontamination, embeddings, personal_data
 from cohortlab.llm.language_model import fit_language_model, score_texts
 from cohortlab.llm.line_quality import score_quality, train_line_model
+from cohortlab.llm.mixing import cycled_weights, mix_sources
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.periodic_runs import periodic_runs
 from cohortlab.llm.pieces import encode_texts, load_vocabulary
@@ -96,6 +97,12 @@ def chat_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return chat.chat_texts(table(spark, source_dir, "conversations"))
 
 
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a mix takes every document: half as many words again as there are, sources weighing 5, 2, 1 in turn."""
+    docs = table(spark, source_dir, "documents")
+    return mix_sources(docs, cycled_weights(docs, (5, 2, 1)), share=1.5).drop("text_hash")
+
+
 def periodic_run_report(docs: DataFrame) -> DataFrame:
     """Runs of every document: their number, the longest one, and hashes of the list and of the collapsed text."""
     found, longest = periodic_runs(docs), F.col("longest")
