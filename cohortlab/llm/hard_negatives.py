@@ -43,25 +43,35 @@ class _Index:
     """The rows of one block with a sorted list per dimension."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.lists = np.argsort(vectors, axis=0, kind="stable")
+        self.ids, self.labels = ids, labels
+        self.lists = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32))
+        self.values = np.take_along_axis(vectors.T, self.lists, axis=1)
+        # Sums of up to 2^24 are exact in single precision.
+        largest = np.abs(vectors).max(initial=0)
+        self.exact = largest * largest * vectors.shape[1] < 1 << 24
+        self.vectors = vectors.astype(np.float32) if self.exact else vectors
 
     def read(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Rows newly seen at growing depths, their scores, and the most that any other row can score."""
-        used = np.flatnonzero(anchor)
-        down = anchor[used] > 0
-        n, depth, reach = len(self.ids), 0, 64
+        up, down = np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)
+        n, depth, reach = len(self.ids), 0, 32
+        single = self.exact and np.abs(anchor).max(initial=0) ** 2 * len(anchor) < 1 << 24
+        factors = anchor.astype(np.float32) if single else anchor
         unseen = np.ones(n, dtype=bool)
         while depth < n:
-            stop = min(n, depth + reach) if len(used) else n
-            places = np.arange(depth, stop)[:, None]
-            new = np.zeros(n, dtype=bool)
-            new[self.lists[np.where(down, n - 1 - places, places), used]] = True
-            rows = np.flatnonzero(new & unseen if stop < n else unseen)
-            unseen[rows] = False
-            last = self.lists[np.where(down, n - stop, stop - 1), used]
-            threshold = self.vectors[last, used] @ anchor[used] if stop < n else -np.inf
-            yield rows, self.vectors[rows] @ anchor, threshold
+            stop = min(n, depth + reach) if len(up) + len(down) else n
+            before = unseen.copy()
+            unseen[self.lists[up, depth:stop]] = False
+            unseen[self.lists[down, n - stop : n - depth]] = False
+            if stop == n:
+                unseen[:] = False
+            rows = np.flatnonzero(before & ~unseen)
+            threshold = -np.inf
+            if unseen.any():
+                threshold = self.values[up, stop - 1] @ anchor[up] + self.values[down, n - stop] @ anchor[down]
+            yield rows, (np.take(self.vectors, rows, axis=0) @ factors).astype(np.float64), threshold
+            if threshold == -np.inf:
+                break
             depth, reach = stop, 2 * reach
 
 
