@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.linking import written
 
 #: Documents drawn one after another in one block.
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 4_000
 #: Documents of each magnitude of length that a block leaves for the landing.
 LANDING = 3
 

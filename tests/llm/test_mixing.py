@@ -45,7 +45,7 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA).cache()
 
 
-@pytest.mark.parametrize("block_docs", [20_000, 300])
+@pytest.mark.parametrize("block_docs", [4_000, 300])
 def test_words_and_documents_come_near_their_targets(docs, monkeypatch, block_docs):
     monkeypatch.setattr(mixing, "BLOCK_DOCS", block_docs)
     mix = mix_sources(docs, cycled_weights(docs, (5, 2, 1)), share=1.5).cache()
