@@ -278,3 +278,15 @@ def study_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "Study", "read_csv", "EXTRACT", "EXTRACT_OPTIONAL", "annotations"}]
+
+def contact_rate_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of verification episodes with a support contact, beside the scores of the same months."""
+    return _study(spark, source_dir).contact_rate_monitor()
+
+def first_transfer_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each contact arm with a first transfer by each day after the survey, for unequal observation times."""
+    return _study(spark, source_dir).first_transfer_curve()
+
+def comment_terms_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the survey comments with the shares of low and high scorers who use them."""
+    return _study(spark, source_dir).comment_terms_by_band()

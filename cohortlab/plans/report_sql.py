@@ -387,6 +387,49 @@ UNION ALL SELECT 'converters', 'all', sum(converted) FROM rollup HAVING count(*)
 UNION ALL SELECT 'mean_kyc_contact_count', 'contacted', avg(kyc_contact_count) FROM rollup WHERE had_kyc_contact = 1 HAVING count(*) > 0
 UNION ALL SELECT 'mean_ces_score', CAST(had_kyc_contact AS VARCHAR), avg(ces_score) FROM rollup GROUP BY had_kyc_contact"""
 
+CONTACT_RATE_MONITOR_SQL = STUDY_CTES + """, episodes AS (
+    SELECT profile_id, created_ts AS started, lead(created_ts) OVER (PARTITION BY profile_id ORDER BY created_ts) AS ended
+    FROM (SELECT DISTINCT profile_id, created_ts FROM verification_attempts WHERE profile_id IS NOT NULL AND created_ts IS NOT NULL)
+), rated AS (
+    SELECT date_trunc('month', started)::DATE AS month, count(*) AS episodes,
+           CAST(sum(CASE WHEN EXISTS (
+               SELECT 1 FROM kyc k WHERE k.profile_text = CAST(e.profile_id AS VARCHAR)
+                 AND k.created_ts >= e.started AND (e.ended IS NULL OR k.created_ts < e.ended)) THEN 1 ELSE 0 END) AS BIGINT) AS contacted
+    FROM episodes e GROUP BY 1
+)
+SELECT month, episodes, contacted, contacted / episodes AS contact_rate,
+       (SELECT count(*) FROM anchored a WHERE date_trunc('month', a.verification_start_ts)::DATE = r.month) AS responses,
+       (SELECT avg(ces_score) FROM anchored a WHERE date_trunc('month', a.verification_start_ts)::DATE = r.month) AS mean_score
+FROM rated r"""
+
+FIRST_TRANSFER_CURVE_SQL = STUDY_CTES + """, subjects AS (
+    SELECT had_kyc_contact, converted, CAST(CASE WHEN converted = 1 THEN time_to_first_transfer
+           ELSE (SELECT max(created_ts)::DATE FROM money_movements) - survey_date END AS INTEGER) AS day
+    FROM rollup
+), days AS (
+    SELECT had_kyc_contact, day, sum(converted) AS n FROM subjects GROUP BY ALL HAVING sum(converted) > 0
+), risk AS (
+    SELECT d.*, (SELECT count(*) FROM subjects s WHERE s.had_kyc_contact = d.had_kyc_contact AND s.day >= d.day) AS at_risk FROM days d
+)
+SELECT had_kyc_contact, day, at_risk, CAST(n AS BIGINT) AS first_transfers,
+       1 - (SELECT product(1 - e.n / e.at_risk) FROM risk e
+            WHERE e.had_kyc_contact = r.had_kyc_contact AND e.day <= r.day) AS converted_share
+FROM risk r"""
+
+COMMENT_TERMS_BY_BAND_SQL = STUDY_CTES + r""", written AS (
+    SELECT coalesce(ces_score >= 6, false) AS high,
+           list_distinct(list_transform(regexp_extract_all(ces_comment, '\p{L}[\p{L}\p{M}]*'), lambda t: lower(t))) AS terms
+    FROM responses WHERE regexp_matches(ces_comment, '\p{L}')
+), used AS (
+    SELECT term, count(*) FILTER (NOT high) AS low_comments, count(*) FILTER (high) AS high_comments
+    FROM (SELECT high, unnest(terms) AS term FROM written) GROUP BY term
+), totals AS (
+    SELECT nullif(count(*) FILTER (NOT high), 0) AS low, nullif(count(*) FILTER (high), 0) AS high FROM written
+)
+SELECT term, low_comments, high_comments, low_comments / low AS low_share, high_comments / high AS high_share,
+       low_comments / low - high_comments / high AS share_gap
+FROM used, totals"""
+
 # Report name -> DuckDB SQL that states its result, for the reports whose result SQL can state exactly.
 ORACLE_SQL: dict[str, str] = {
     "survey_responses": SURVEY_RESPONSES_SQL,
@@ -427,4 +470,7 @@ ORACLE_SQL: dict[str, str] = {
     "source_load_check": SOURCE_LOAD_CHECK_SQL,
     "cohort_funnel": COHORT_FUNNEL_SQL,
     "cohort_overview": COHORT_OVERVIEW_SQL,
+    "contact_rate_monitor": CONTACT_RATE_MONITOR_SQL,
+    "first_transfer_curve": FIRST_TRANSFER_CURVE_SQL,
+    "comment_terms_by_band": COMMENT_TERMS_BY_BAND_SQL,
 }

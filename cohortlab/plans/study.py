@@ -20,6 +20,7 @@ from cohortlab.operators import glm
 from cohortlab.operators.inference import bootstrap_median_ci, box_stats, chi_square_2x2, mann_whitney
 from cohortlab.plans import cohort as C
 from cohortlab.plans import models as M
+from cohortlab.plans import monitor
 from cohortlab.plans import population as P
 from cohortlab.plans import repeats as R
 from cohortlab.plans import summaries as S
@@ -181,6 +182,17 @@ class Study:
     def cohort_funnel(self) -> DataFrame:
         return P.cohort_funnel(self)
 
+    def contact_rate_monitor(self) -> DataFrame:
+        return monitor.contact_rate_monitor(
+            self.sources.verification_attempts, self.sources.support_cases, self.anchored_exposure, self.cfg
+        )
+
+    def first_transfer_curve(self) -> DataFrame:
+        return monitor.first_transfer_curve(self.profile_rollup, self.sources.money_movements)
+
+    def comment_terms_by_band(self) -> DataFrame:
+        return monitor.comment_terms_by_band(self.survey_responses, self.cfg.high_band_min)
+
     # Repeat activity -----------------------------------------------------------------------
 
     @cached_property
