@@ -36,11 +36,6 @@ def days_between_ts(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(float(MICROS_PER_DAY))
 
 
-def nulls_last_key(c: Column) -> list[Column]:
-    """Sort key parts that order a column ascending with nulls last inside a struct comparison."""
-    return [c.isNull(), c]
-
-
 def round_half_even(c: Column, digits: int) -> Column:
     """Scale, round half to even, and scale back, as NumPy rounds result tables.
 

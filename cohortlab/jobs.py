@@ -290,3 +290,7 @@ def first_transfer_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def comment_terms_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of the survey comments with the shares of low and high scorers who use them."""
     return _study(spark, source_dir).comment_terms_by_band()
+
+def propensity_weighted_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contact's effect on conversion and transfers over all respondents, with controls weighted by propensity."""
+    return _study(spark, source_dir).propensity_weighted_effect()

@@ -6,7 +6,8 @@ distinct covariate patterns rather than on the number of rows. Each Newton or sc
 sums over rows of ``w * t(eta, y) * x_j`` and ``w * t(eta, y) * x_j * x_k``: when the compressed
 table is small (checked against a limit) those sums are taken with NumPy on the driver, otherwise
 every step is one Spark aggregation with the coefficients as literals. Both paths evaluate the
-same per-row formulas, written once against an operator namespace.
+same per-row formulas, written once against an operator namespace. Columns are standardised for the
+fit and the estimates given back in the columns' own units.
 
 Families: Poisson (with HC0 robust errors), negative binomial NB2 (dispersion estimated), Gamma
 with log link, logistic, and least squares.
@@ -20,7 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.distributions import normal_two_sided, student_t_two_sided
@@ -62,7 +63,8 @@ class Fit:
     coef: np.ndarray
     cov: np.ndarray
     n: int
-    p_values: np.ndarray
+    p_values: np.ndarray | None = None
+    dof: int | None = None
     alpha: float | None = None
     loglik: float | None = None
     extra: dict = field(default_factory=dict)
@@ -79,10 +81,33 @@ class Fit:
         return float(self.coef[i]), float(self.p_values[i])
 
 
+@dataclass(frozen=True)
+class _Scale:
+    """Centre and spread by which each column is standardised, so that no unit or outlier upsets the solve."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+    constant: np.ndarray
+
+    @classmethod
+    def of(cls, centre: np.ndarray, spread: np.ndarray) -> "_Scale":
+        constant = spread <= 1e-12 * np.abs(centre)
+        return cls(centre, np.where(constant, 1.0, spread), constant)
+
+    def restore(self, fit: "Fit") -> "Fit":
+        """``fit`` with its estimates in the columns' own units."""
+        back = np.diag(1.0 / self.spread)
+        back[0] -= self.centre / self.spread
+        fit.coef, fit.cov = back @ fit.coef, back @ fit.cov @ back.T
+        fit.p_values = _p_values(fit.coef, fit.std_err, fit.dof)
+        return fit
+
+
 class _Backend:
-    """Weighted sums of per-row terms over the compressed design."""
+    """Weighted sums of per-row terms over the compressed design, its columns standardised."""
 
     n: int
+    scale: _Scale
     ys: np.ndarray  # distinct outcome values
     yw: np.ndarray  # their total weights
 
@@ -95,9 +120,12 @@ class _Backend:
 
 
 class _Local(_Backend):
-    def __init__(self, y: np.ndarray, x: np.ndarray, w: np.ndarray):
-        self.y, self.x, self.w = y, x, w
+    def __init__(self, y: np.ndarray, x: np.ndarray, w: np.ndarray, intercept: bool):
         self.n = int(w.sum())
+        centre = np.where(np.arange(x.shape[1]) > 0, w @ x / max(self.n, 1), 0.0) if intercept else np.zeros(x.shape[1])
+        spread = np.sqrt(w @ np.square(x - centre) / max(self.n, 1))
+        self.scale = _Scale.of(centre, spread)
+        self.y, self.x, self.w = y, (x - centre) / self.scale.spread, w
         ys, inv = np.unique(y, return_inverse=True)
         self.ys, self.yw = ys, np.bincount(inv, weights=w)
 
@@ -115,10 +143,15 @@ class _Local(_Backend):
 
 
 class _Distributed(_Backend):
-    def __init__(self, table: DataFrame, y: str, xs: Sequence[str], w: str, max_outcomes: int):
-        self.table, self.y, self.xs, self.w = table, y, list(xs), w
-        first = table.agg(F.sum(w).alias("n")).first()
-        self.n = int(first["n"] or 0)
+    def __init__(self, table: DataFrame, y: str, xs: Sequence[str], w: str, max_outcomes: int, intercept: bool):
+        self.y, self.xs, self.w = y, list(xs), w
+        n, *totals = table.agg(F.sum(w), *[F.sum(F.col(x) * F.col(w)) for x in xs]).first()
+        self.n = int(n)
+        centre = np.array([t / n if intercept and j else 0.0 for j, t in enumerate(totals)])
+        apart = [F.sum(F.pow(F.col(x) - F.lit(float(c)), 2) * F.col(w)) for x, c in zip(xs, centre, strict=True)]
+        self.scale = _Scale.of(centre, np.sqrt(np.array(table.agg(*apart).first(), dtype=float) / n))
+        scaled = [((F.col(x) - float(c)) / float(s)).alias(x) for x, c, s in zip(xs, centre, self.scale.spread, strict=True)]
+        self.table = table.select(y, w, *scaled)
         grouped = table.groupBy(F.col(y).cast("double").alias("y")).agg(F.sum(w).alias("w"))
         outcomes = grouped.limit(max_outcomes + 1).collect()
         if len(outcomes) > max_outcomes:
@@ -178,36 +211,34 @@ def compress(design: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     return design.groupBy(y, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _backend(design: DataFrame, y: str, xs: Sequence[str], local_rows: int) -> _Backend:
+def _backend(design: DataFrame, y: str, xs: Sequence[str], local_rows: int, intercept: bool) -> _Backend:
     table = compress(design, y, xs)
     rows = table.limit(local_rows + 1).collect()
     if len(rows) <= local_rows:
         arr = np.array([[float(v) for v in r] for r in rows], dtype=float).reshape(len(rows), len(xs) + 2)
-        return _Local(arr[:, 0], arr[:, 1 : 1 + len(xs)], arr[:, -1])
-    return _Distributed(table.persist(), y, xs, "_w", MAX_OUTCOME_VALUES)
+        return _Local(arr[:, 0], arr[:, 1 : 1 + len(xs)], arr[:, -1], intercept)
+    return _Distributed(table.persist(), y, xs, "_w", MAX_OUTCOME_VALUES, intercept)
 
 
 def _solve(h: np.ndarray, g: np.ndarray) -> np.ndarray:
     return np.linalg.solve(h, g)
 
 
-def _check_rank(backend: _Backend, p: int, terms: Sequence[str]) -> None:
-    xtx = backend.sums(np.zeros(p), lambda eta, y, ops: {"one": eta * 0 + 1.0}, [], ["one"], [])["one"]
+def _check_rank(backend: _Backend, terms: Sequence[str]) -> None:
     if backend.n == 0:
         raise FitError("no rows to fit")
-    for j, t in enumerate(terms):
-        if t == "Intercept":
-            continue
-        # A column whose values never vary is collinear with the intercept.
-        mean = xtx[0, j] / backend.n if terms[0] == "Intercept" else None
-        if mean is not None and abs(xtx[j, j] / backend.n - mean * mean) <= 1e-12 * max(1.0, abs(xtx[j, j] / backend.n)):
-            raise FitError(f"constant column {t}")
-    if np.linalg.matrix_rank(xtx) < p:
+    for term, constant in zip(terms, backend.scale.constant, strict=True):
+        if constant and term != "Intercept":
+            raise FitError(f"constant column {term}")
+    xtx = backend.sums(np.zeros(len(terms)), lambda eta, y, ops: {"one": eta * 0 + 1.0}, [], ["one"], [])["one"]
+    if np.linalg.eigvalsh(xtx / backend.n)[0] < 1e-10:
         raise FitError("singular design: collinear terms")
 
 
-def _pvalues_normal(coef: np.ndarray, se: np.ndarray) -> np.ndarray:
-    return np.array([normal_two_sided(c / s) if s > 0 else float("nan") for c, s in zip(coef, se)])
+def _p_values(coef: np.ndarray, std_err: np.ndarray, dof: int | None) -> np.ndarray:
+    """Two-sided, by Student's t with ``dof`` degrees of freedom or else by the normal law."""
+    tail = normal_two_sided if dof is None else lambda t: student_t_two_sided(t, dof)
+    return np.array([tail(c / s) if s > 0 else float("nan") for c, s in zip(coef, std_err, strict=True)])
 
 
 # Poisson ---------------------------------------------------------------------------------------
@@ -253,8 +284,7 @@ def fit_poisson(backend: _Backend, terms: Sequence[str]) -> Fit:
     s = backend.sums(b, _poisson_terms, [], ["h", "r2"], ["ll"])
     a_inv = np.linalg.inv(s["h"])
     cov = a_inv @ s["r2"] @ a_inv
-    se = np.sqrt(np.diag(cov))
-    return Fit("Poisson (robust SE)", list(terms), b, cov, backend.n, _pvalues_normal(b, se), loglik=s["ll"])
+    return Fit("Poisson (robust SE)", list(terms), b, cov, backend.n, loglik=s["ll"])
 
 
 # Negative binomial (NB2) -----------------------------------------------------------------------
@@ -351,8 +381,7 @@ def fit_negbin(backend: _Backend, terms: Sequence[str], max_iter: int = 200) ->
     if not np.all(np.isfinite(diag)) or np.any(diag[:p] <= 0):
         raise FitError("standard errors undefined")
     cov = cov_full[:p, :p]
-    se = np.sqrt(np.diag(cov))
-    return Fit("NegBin", list(terms), params[:p], cov, backend.n, _pvalues_normal(params[:p], se), alpha=math.exp(params[p]), loglik=ll)
+    return Fit("NegBin", list(terms), params[:p], cov, backend.n, alpha=math.exp(params[p]), loglik=ll)
 
 
 def fit_count(backend: _Backend, terms: Sequence[str]) -> Fit:
@@ -393,8 +422,7 @@ def fit_gamma_log(backend: _Backend, terms: Sequence[str], max_iter: int = 100)
         raise FitError("no residual degrees of freedom")
     phi = s["pr"] / dof
     cov = phi * np.linalg.inv(s["one"])
-    se = np.sqrt(np.diag(cov))
-    return Fit("Gamma", list(terms), b, cov, backend.n, _pvalues_normal(b, se), loglik=s["ll"], extra={"scale": phi})
+    return Fit("Gamma", list(terms), b, cov, backend.n, loglik=s["ll"], extra={"scale": phi})
 
 
 # Logistic --------------------------------------------------------------------------------------
@@ -417,23 +445,13 @@ def fit_logit(backend: _Backend, terms: Sequence[str]) -> Fit:
     try:
         b, ok = _newton(backend, np.zeros(p), _logit_terms, max_iter=100, tol=1e-10)
         s = backend.sums(b, _logit_terms, [], ["h"], ["ll"])
-        if not ok or np.max(np.abs(b)) > 30 or s["ll"] > -1e-8:
+        # Where a term or a combination of terms decides the outcome, its rows stop carrying information.
+        if not ok or np.linalg.eigvalsh(s["h"] / backend.n)[0] < 1e-10 or s["ll"] > -1e-8:
             raise FitError("perfect separation: the estimates do not converge")
         cov = np.linalg.inv(s["h"])
     except np.linalg.LinAlgError as exc:
         raise FitError("perfect separation: the information matrix is singular") from exc
-    se = np.sqrt(np.diag(cov))
-    return Fit("Logit", list(terms), b, cov, backend.n, _pvalues_normal(b, se), loglik=s["ll"])
-
-
-def logit_null_loglik(backend: _Backend) -> float:
-    """Log-likelihood of the intercept-only logistic model on the same rows."""
-    k = float(np.sum(backend.ys * backend.yw))
-    n = float(np.sum(backend.yw))
-    if k <= 0 or k >= n:
-        return 0.0
-    rate = k / n
-    return k * math.log(rate) + (n - k) * math.log(1 - rate)
+    return Fit("Logit", list(terms), b, cov, backend.n, loglik=s["ll"])
 
 
 # Least squares ---------------------------------------------------------------------------------
@@ -456,10 +474,8 @@ def fit_ols(backend: _Backend, terms: Sequence[str]) -> Fit:
     tss = s["yy"] - s["ysum"] ** 2 / n
     s2 = rss / dof
     cov = s2 * np.linalg.inv(s["one"])
-    se = np.sqrt(np.diag(cov))
-    pv = np.array([student_t_two_sided(c / e, dof) if e > 0 else float("nan") for c, e in zip(b, se)])
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    return Fit("OLS", list(terms), b, cov, n, pv, extra={"r2": r2})
+    return Fit("OLS", list(terms), b, cov, n, dof=dof, extra={"r2": r2})
 
 
 FAMILIES = {
@@ -480,20 +496,12 @@ def prepare(design: DataFrame, y: str, terms: Sequence[str], local_rows: int = 2
     safe = design.select(
         F.col(f"`{y}`").cast("double").alias("_y"), *[F.col(f"`{t}`").cast("double").alias(f"_x{i}") for i, t in enumerate(terms)]
     )
-    return _backend(safe, "_y", [f"_x{i}" for i in range(len(terms))], local_rows)
+    return _backend(safe, "_y", [f"_x{i}" for i in range(len(terms))], local_rows, terms[0] == "Intercept")
 
 
 def fit(design: DataFrame, y: str, terms: Sequence[str], family: str, local_rows: int = 200_000, check: bool = True) -> Fit:
     """Fit ``family`` to a design table with outcome ``y`` and numeric columns named ``terms``."""
     backend = prepare(design, y, terms, local_rows)
     if check:
-        _check_rank(backend, len(terms), terms)
-    return FAMILIES[family](backend, list(terms))
-
-
-def linear_predictor(terms: Sequence[str], coef: np.ndarray) -> Column:
-    """x'b as a column expression, with the coefficients as literals."""
-    eta = F.lit(0.0)
-    for t, b in zip(terms, coef):
-        eta = eta + F.lit(float(b)) * F.col(t)
-    return eta
+        _check_rank(backend, terms)
+    return backend.scale.restore(FAMILIES[family](backend, list(terms)))

@@ -33,12 +33,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     )
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "ordinal") -> DataFrame:
-    """Number each key's rows from 1 by ``order`` ascending, nulls last."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def md5_order_key(seed: int | Column, key: Column) -> Column:
     """Lower-case hex MD5 of '<seed>:<key>', the reproducible draw order of a pool."""
     return F.md5(F.concat(seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed)), F.lit(":"), key.cast("string")))

@@ -25,6 +25,7 @@ from cohortlab.plans import population as P
 from cohortlab.plans import repeats as R
 from cohortlab.plans import summaries as S
 from cohortlab.plans.outcomes import profile_rollup
+from cohortlab.plans.weighting import propensity_weighted_effect
 from cohortlab.session import new_run_dir, persist
 from cohortlab.sources.csv import export_csv
 from cohortlab.sources.tables import Sources
@@ -368,6 +369,9 @@ class Study:
         spec = M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"), platform_after=1)
         return self._fit("link", self._count_sample, "ces_score", spec, "ols")
 
+    def propensity_weighted_effect(self) -> DataFrame:
+        return propensity_weighted_effect(self.anchored_exposure, self.sources.money_movements, self.cfg)
+
     def contact_mediation(self) -> DataFrame:
         total, direct = self.count_fit("total")[0], self.count_fit("direct")[0]
         link = self._link_fit()[0]

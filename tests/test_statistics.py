@@ -218,3 +218,32 @@ def test_count_family_does_not_depend_on_the_number_of_outcomes(spark, monkeypat
     many = glm.fit(d, "y", ["Intercept", "x"], "count", local_rows=1)
     assert many.family == local.family == "NegBin"
     assert many.coef == pytest.approx(local.coef, rel=1e-6) and many.alpha == pytest.approx(local.alpha, rel=1e-6)
+
+
+@pytest.mark.parametrize("family", ["negbin", "poisson", "gamma", "logit", "ols"])
+@pytest.mark.parametrize("local_rows", [200_000, 1])
+def test_columns_of_any_scale(spark, family, local_rows):
+    """A column that holds 1e9 once, and one far from 0, give the same effects as in small units."""
+    rng = np.random.default_rng(4)
+    x, z = rng.integers(0, 6, 300).astype(float), rng.normal(size=300)
+    x[0] = 1e9 / 1e8
+    mean = np.exp(0.4 + 0.1 * x + 0.2 * z)
+    y = {"logit": rng.random(300) < mean / (1 + mean), "gamma": rng.gamma(2, mean / 2), "ols": mean + z}.get(family)
+    y = (rng.negative_binomial(2, 2 / (2 + mean)) if y is None else y).astype(float)
+    terms = ["Intercept", "x", "z"]
+
+    def fitted(*columns):
+        rows = [tuple(float(v) for v in r) for r in zip(y, np.ones(300), *columns, strict=True)]
+        return glm.fit(spark.createDataFrame(rows, "y double, Intercept double, x double, z double"), "y", terms, family, local_rows)
+
+    small, large = fitted(x, z), fitted(x * 1e8, z + 1e6)
+    assert large.coef[1:] * [1e8, 1] == pytest.approx(small.coef[1:], rel=1e-5)
+    assert large.std_err[1:] * [1e8, 1] == pytest.approx(small.std_err[1:], rel=1e-5)
+    assert large.p_values[1:] == pytest.approx(small.p_values[1:], rel=1e-4)
+    assert large.loglik == pytest.approx(small.loglik) if large.loglik else family == "ols"
+
+
+def test_rare_group_without_one_outcome_is_separation(spark):
+    rows = [(float(i % 2), 1.0, 0.0) for i in range(2000)] + [(1.0, 1.0, 1.0)] * 3
+    with pytest.raises(glm.FitError, match="separation"):
+        glm.fit(_design(spark, rows), "y", ["Intercept", "x"], "logit")
