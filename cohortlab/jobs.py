@@ -294,3 +294,7 @@ def comment_terms_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
 def propensity_weighted_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact's effect on conversion and transfers over all respondents, with controls weighted by propensity."""
     return _study(spark, source_dir).propensity_weighted_effect()
+
+def followon_value_bootstrap_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median follow-on transfer value with a bootstrap interval, per effort score within each contact arm."""
+    return _study(spark, source_dir).followon_value_bootstrap_ci()

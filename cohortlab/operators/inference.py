@@ -7,6 +7,7 @@ or cells, never on the number of rows; only final statistics reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.distributions import chi2_one_dof_sf, mann_whitney_exact_sf, normal_two_sided
+from cohortlab.operators.quantiles import DIRECT_DISTINCT, RankedValues, value_counts
 from cohortlab.session import persist
 
 
@@ -165,64 +167,52 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return q.join(whiskers, keys).select(*keys, "n", "mean", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 
+def _middle_ranks(n_boot: int, seed: int):
+    """Per cell of ``_n`` values, the ranks of the two middle values of ``n_boot`` resamples, and of the cell itself.
+
+    A resample of size n drawn with replacement takes index ceil(n * U) for uniform U, so its m-th smallest
+    index is ceil(n * U_(m)) with U_(m) ~ Beta(m, n - m + 1). For even n the next order statistic is
+    U_(m) + (1 - U_(m)) * Beta(1, n - m). That costs ``n_boot`` draws a cell, whatever n is. Replicate 0 is the cell.
+    """
+
+    def run(cells: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in cells:
+            for cell, n in zip(batch["_cell"], batch["_n"], strict=True):
+                rng, m = np.random.default_rng([seed, cell & 0xFFFFFFFFFFFFFFFF]), (n + 1) // 2
+                low = rng.beta(m, n - m + 1, size=n_boot)
+                high = low if n % 2 else low + (1.0 - low) * rng.beta(1, n - m, size=n_boot)
+                ranks = np.clip(np.ceil(n * np.stack([low, high])), 1, n).astype(np.int64)
+                ranks = np.column_stack([[m, n // 2 + 1], ranks]).ravel()
+                yield pd.DataFrame({"_cell": cell, "_replicate": np.tile(np.arange(n_boot + 1), 2), "_rank": ranks})
+
+    return run
+
+
 def bootstrap_median_ci(
-    df: DataFrame, keys: list[str], value: str, n_boot: int = 2000, ci: float = 95.0, seed: int = 42
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    n_boot: int = 2000,
+    ci: float = 95.0,
+    seed: int = 42,
+    direct_distinct: int = DIRECT_DISTINCT,
 ) -> DataFrame:
     """Per cell: n, exact median, and the percentile interval of bootstrap resample medians.
 
-    Values are reduced to (cell, value, count) with running ranks, so a cell's ranks are a
-    table of its distinct values. Resample medians are drawn as ranks per cell (see
-    ``_median_rank_draws``) in ``applyInPandas`` over the cell counts and resolved to values by a
-    range join on each cell's rank intervals. Missing values are dropped first; a cell with one
-    value gets a point interval.
+    A resample is not drawn value by value: the ranks of its middle values are (see ``_middle_ranks``) and are
+    then looked up among the cell's values. One task orders at most ``direct_distinct`` distinct ones; a larger
+    cell is spread over tasks. Missing values are dropped first; a cell with one value gets a point interval.
     """
-    # Defined here so that it is shipped to the Python workers by value, with no import of this package.
-    def _median_rank_draws(cells: pd.DataFrame, n_boot: int, seed: int) -> pd.DataFrame:
-        """For each cell of n values, the ranks of the two middle order statistics of n_boot resamples.
-
-        A resample of size n drawn with replacement takes index ceil(n * U) for uniform U, so its
-        m-th smallest index is ceil(n * U_(m)) with U_(m) ~ Beta(m, n - m + 1). For even n the next
-        order statistic is U_(m) + (1 - U_(m)) * Beta(1, n - m). The draws cost n_boot rows per
-        cell, whatever n is.
-        """
-        out = []
-        for _, c in cells.iterrows():
-            n = int(c["n"])
-            rng = np.random.default_rng([seed, int(c["_cell_hash"]) & 0xFFFFFFFFFFFFFFFF])
-            m = (n + 1) // 2
-            u1 = rng.beta(m, n - m + 1, size=n_boot)
-            r1 = np.clip(np.ceil(n * u1), 1, n).astype(np.int64)
-            if n % 2 == 1:
-                r2 = r1
-            else:
-                u2 = u1 + (1.0 - u1) * rng.beta(1, n - m, size=n_boot)
-                r2 = np.clip(np.ceil(n * u2), 1, n).astype(np.int64)
-            out.append(pd.DataFrame({"_cell_hash": c["_cell_hash"], "replicate": np.arange(1, n_boot + 1), "r1": r1, "r2": r2}))
-        if not out:
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("_cell_hash", "replicate", "r1", "r2")})
-        return pd.concat(out, ignore_index=True)
-
-    v = F.col(value)
-    clean = df.filter(v.isNotNull()).select(*keys, v.cast("double").alias("_x"))
-    cell_hash = F.xxhash64(*[F.col(k) for k in keys])
-    per_value = clean.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_k")).withColumn("_cell_hash", cell_hash)
-    upto = Window.partitionBy("_cell_hash").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = per_value.withColumn("_hi", F.sum("_k").over(upto)).withColumn("_lo", F.col("_hi") - F.col("_k"))
-    cells = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.median("_x").alias("median")).withColumn("_cell_hash", cell_hash)
-    draws = cells.select("_cell_hash", "n").groupBy("_cell_hash").applyInPandas(
-        lambda pdf: _median_rank_draws(pdf, n_boot, seed), schema="_cell_hash long, replicate long, r1 long, r2 long"
+    counts = value_counts(df, keys, value)
+    cells = counts.groupBy("_group").agg(F.sum("_rows").alias("n")).withColumn("_cell", F.xxhash64("_group"))
+    draws = cells.select("_cell", F.col("n").alias("_n")).mapInPandas(
+        _middle_ranks(n_boot, seed), "_cell bigint, _replicate bigint, _rank bigint"
     )
-    rk = ranks.select("_cell_hash", "_x", "_lo", "_hi")
-    first = draws.alias("d").join(
-        rk.alias("a"),
-        (F.col("d._cell_hash") == F.col("a._cell_hash")) & (F.col("d.r1") > F.col("a._lo")) & (F.col("d.r1") <= F.col("a._hi")),
-    ).select(F.col("d._cell_hash").alias("_cell_hash"), "d.replicate", "d.r2", F.col("a._x").alias("x1"))
-    both = first.alias("f").join(
-        rk.alias("b"),
-        (F.col("f._cell_hash") == F.col("b._cell_hash")) & (F.col("f.r2") > F.col("b._lo")) & (F.col("f.r2") <= F.col("b._hi")),
-    ).select(F.col("f._cell_hash").alias("_cell_hash"), ((F.col("f.x1") + F.col("b._x")) / 2).alias("_m"))
-    tail = (100.0 - ci) / 200.0
-    bounds = both.groupBy("_cell_hash").agg(F.percentile("_m", [tail, 1.0 - tail]).alias("_b"))
-    return cells.join(bounds, "_cell_hash").select(
-        *keys, "n", F.col("median").cast("double").alias("median"), F.col("_b")[0].alias("lo"), F.col("_b")[1].alias("hi")
+    found = RankedValues.of(counts, direct_distinct=direct_distinct).at(draws.join(cells, "_cell").select("_group", "n", "_replicate", "_rank"))
+    medians = found.groupBy("_group", "n", "_replicate").agg(F.avg("_x").alias("_m"))
+    drawn, tail = F.when(F.col("_replicate") > 0, F.col("_m")), (100.0 - ci) / 200.0
+    return (
+        medians.groupBy("_group", "n")
+        .agg(F.max(F.when(F.col("_replicate") == 0, F.col("_m"))).alias("median"), F.percentile(drawn, [tail, 1.0 - tail]).alias("_b"))
+        .select(*[F.col(f"_group.{k}").alias(k) for k in keys], "n", "median", F.col("_b")[0].alias("lo"), F.col("_b")[1].alias("hi"))
     )

@@ -1,46 +1,34 @@
-"""Exact quantiles per group without a group's values meeting in one task.
+"""Exact order statistics per group without a group's values meeting in one task.
 
-Spark's ``percentile`` and ``median`` are exact, but their final merge holds every distinct value
-of a group, with its count, in one task. For a continuous measure such as an amount, a group of
-hundreds of millions of rows then lives in one task's memory. ``group_quantiles`` computes the same
-numbers (linear interpolation between the order statistics at ``p * (n - 1)``) from a table of
-counts per distinct value that stays spread over the cluster:
+Spark's ``percentile`` and ``median`` are exact, but their final merge holds every distinct value of a group,
+with its count, in one task. For a continuous measure such as an amount, a group of hundreds of millions of
+rows then lives in one task's memory. Here values are found by their rank instead:
 
 1. rows are reduced to counts per (group, value), partitioned by both;
-2. approximate quantiles of each group's distinct values (a bounded sketch) split the group into
-   value ranges; range totals give each range an offset, and a running total inside each range
-   gives every value the number of the group's rows below it;
-3. the order statistics needed are picked by a broadcast join with the small table of target
-   ranks, and interpolated.
-
-The number of groups must stay small (it is checked), because the target ranks are computed from
-the group sizes on the driver.
+2. a group with very many distinct values is cut into value ranges at approximate quantiles; range totals give
+   each range its first rank, and a running total inside each range gives every value its own;
+3. a wanted rank is looked up twice as an as-of join: first the range it falls into, then the value.
+
+Any number of groups will do; nothing about them passes through the driver but the largest one's size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlab.session import persist
+from cohortlab.operators.asof import latest_state
+from cohortlab.session import written
 
-# Value ranges per group; each range is ordered on its own.
+# Value ranges per large group; each range is ordered on its own.
 RANGES = 256
-# Groups whose sizes, range bounds and target ranks are handled on the driver and broadcast.
-MAX_GROUPS = 10_000
-# Distinct values per group up to which Spark's own ``percentile`` (one map entry per distinct
-# value, merged in one task) is used directly: a proven bound on that task's memory.
+# Distinct values of a group that one task may hold or order: a proven bound on its memory.
 DIRECT_DISTINCT = 100_000
 
 
-class TooManyGroups(ValueError):
-    """More groups than the quantile operator handles through the driver."""
-
-
 def _count_less(v: Column, bounds: Column, lo: int, hi: int) -> Column:
     """How many elements of the sorted array ``bounds`` (1-based positions lo+1..hi) lie below ``v``."""
     if lo == hi:
@@ -51,12 +39,63 @@ def _count_less(v: Column, bounds: Column, lo: int, hi: int) -> Column:
     )
 
 
-def _same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
-    """Null-safe equality of ``keys`` between two aliased sides; true when there are no keys."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-    return cond
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value that is never null."""
+    return F.struct(*keys) if keys else F.lit(0)
+
+
+def _ungrouped(keys: Sequence[str]) -> list[Column]:
+    return [F.col(f"_group.{k}").alias(k) for k in keys]
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
+    """Rows per group and distinct non-null value: ``_group``, ``_x`` (double) and ``_rows``."""
+    v = F.col(value) if isinstance(value, str) else value
+    clean = df.select(_group(keys).alias("_group"), v.cast("double").alias("_x")).where("_x is not null")
+    return clean.groupBy("_group", "_x").agg(F.count("*").alias("_rows"))
+
+
+def most_distinct(counts: DataFrame) -> int:
+    """The number of distinct values of the group that has most of them."""
+    return counts.groupBy("_group").agg(F.count("*").alias("_d")).agg(F.max("_d")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class RankedValues:
+    """Distinct values with the rank of their first row, and the ranges of the groups that are cut up."""
+
+    values: DataFrame
+    ranges: DataFrame | None
+
+    @classmethod
+    def of(cls, counts: DataFrame, ranges: int = RANGES, direct_distinct: int = DIRECT_DISTINCT) -> "RankedValues":
+        if ranges < 2:
+            raise ValueError("ranges must be at least 2")
+        inside = Window.partitionBy("_group", "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+        below = F.coalesce(F.sum("_rows").over(inside), F.lit(0))
+        if most_distinct(counts) <= direct_distinct:
+            return cls(counts.withColumn("_range", F.lit(0)).withColumn("_first", below + 1), None)
+
+        splits = [i / ranges for i in range(1, ranges)]
+        large = counts.groupBy("_group").agg(F.count("*").alias("_d"), F.percentile_approx("_x", splits, 4 * ranges).alias("_bounds"))
+        # Written, because a sketch can differ when it is computed again, and each value needs one range.
+        large = written(large.where(F.col("_d") > direct_distinct).select(F.col("_group").alias("_large"), "_bounds"))
+        place = F.coalesce(_count_less(F.col("_x"), F.col("_bounds"), 0, len(splits)), F.lit(0))
+        ranged = counts.join(large, F.col("_group") == F.col("_large"), "left")
+        ranged = ranged.select("_group", F.when(F.col("_large").isNull(), 0).otherwise(place).alias("_range"), "_x", "_rows")
+        earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        totals = ranged.groupBy("_group", "_range").agg(F.sum("_rows").alias("_total"))
+        starts = totals.select("_group", "_range", (F.coalesce(F.sum("_total").over(earlier), F.lit(0)) + 1).alias("_start"))
+        placed = ranged.join(starts, ["_group", "_range"])
+        return cls(placed.select("_group", "_range", "_x", (F.col("_start") + below).alias("_first")), starts)
+
+    def at(self, wanted: DataFrame) -> DataFrame:
+        """``wanted`` (_group, _rank from 1, and other columns) with ``_x``, the value at that rank of the group."""
+        if self.ranges is None:
+            wanted = wanted.withColumn("_range", F.lit(0))
+        else:
+            wanted = latest_state(wanted, self.ranges, ["_group"], "_rank", "_start", ["_range"])
+        return latest_state(wanted, self.values, ["_group", "_range"], "_rank", "_first", ["_x"])
 
 
 def group_quantiles(
@@ -74,99 +113,17 @@ def group_quantiles(
     has more than ``direct_distinct`` distinct values, ``percentile`` weighted by the counts gives
     the answer in one aggregation.
     """
-    if ranges < 2:
-        raise ValueError("ranges must be at least 2")
-    keys = list(keys)
-    v = F.col(value) if isinstance(value, str) else value
-    clean = df.select(*keys, v.cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    counts = persist(clean.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
-    try:
-        splits = [i / ranges for i in range(1, ranges)]
-        sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"))
-        groups = sizes.limit(MAX_GROUPS + 1).collect()
-        if len(groups) > MAX_GROUPS:
-            raise TooManyGroups(f"more than {MAX_GROUPS} groups")
-        out_schema = T.StructType(
-            [f for f in counts.schema.fields if f.name in keys]
-            + [T.StructField("n", T.LongType())]
-            + [T.StructField(name, T.DoubleType()) for name in probs]
-        )
-        spark = df.sparkSession
-        if not groups:
-            return spark.createDataFrame([], out_schema)
-        if max(int(g["_d"]) for g in groups) <= direct_distinct:
-            direct = counts.groupBy(*keys).agg(
-                F.sum("_c").alias("n"), F.percentile("_x", list(probs.values()), F.col("_c")).alias("_q")
-            )
-            result = [(*[r[k] for k in keys], int(r["n"]), *[float(x) for x in r["_q"]]) for r in direct.collect()]
-            return spark.createDataFrame(result, out_schema)
-        groups_df = counts.groupBy(*keys).agg(
-            F.sum("_c").alias("_n"), F.percentile_approx("_x", splits, 4 * ranges).alias("_bounds")
-        )
-        groups = groups_df.collect()
-
-        # Target ranks (1-based) per group: the two order statistics around p * (n - 1).
-        targets = []
-        for g in groups:
-            n = int(g["_n"])
-            for pi, p in enumerate(probs.values()):
-                pos = p * (n - 1)
-                lo = math.floor(pos)
-                targets.append((*[g[k] for k in keys], pi, "lo", lo + 1))
-                targets.append((*[g[k] for k in keys], pi, "hi", min(lo + 1, n - 1) + 1))
-        key_fields = [f for f in counts.schema.fields if f.name in keys]
-        target_schema = T.StructType(
-            key_fields
-            + [T.StructField("_pi", T.IntegerType()), T.StructField("_which", T.StringType()), T.StructField("_r", T.LongType())]
-        )
-        # Groups times probabilities times two rows, within the checked group limit.
-        target_df = F.broadcast(spark.createDataFrame(targets, target_schema))
-
-        # Ranges of distinct values per group; the bounds travel with a broadcast of the groups.
-        if keys:
-            bounds = F.broadcast(groups_df.select(*keys, "_bounds"))
-            ranged = (
-                counts.alias("c")
-                .join(bounds.alias("b"), _same_keys("c", "b", keys))
-                .select(*[F.col(f"c.{k}").alias(k) for k in keys], "c._x", "c._c", F.col("b._bounds"))
-            )
-        else:
-            ranged = counts.withColumn("_bounds", F.array(*[F.lit(float(b)) for b in groups[0]["_bounds"]]))
-        ranged = ranged.withColumn("_range", _count_less(F.col("_x"), F.col("_bounds"), 0, len(splits))).drop("_bounds")
-        totals = ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_rt"))
-        earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(*keys, "_range", F.coalesce(F.sum("_rt").over(earlier), F.lit(0)).alias("_off"))
-        inside = Window.partitionBy(*keys, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
-        placed = (
-            ranged.alias("r")
-            .join(offsets.alias("o"), _same_keys("r", "o", [*keys, "_range"]))
-            .select(*[F.col(f"r.{k}").alias(k) for k in keys], "r._range", "r._x", "r._c", "o._off")
-            .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-        )
-
-        # The value at rank r is the one whose rows cover r: below < r <= below + count.
-        p_ = placed.alias("p")
-        t_ = target_df.alias("t")
-        cond = _same_keys("p", "t", keys) & (F.col("p._below") < F.col("t._r")) & (F.col("p._below") + F.col("p._c") >= F.col("t._r"))
-        picked = p_.join(t_, cond).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t._pi", "t._which", "p._x")
-        fracs = {pi: p for pi, p in enumerate(probs.values())}
-        per_p = picked.groupBy(*keys, "_pi").agg(
-            F.max(F.when(F.col("_which") == "lo", F.col("_x"))).alias("_lo"),
-            F.max(F.when(F.col("_which") == "hi", F.col("_x"))).alias("_hi"),
-        )
-        rows = {tuple(r[k] for k in keys): {} for r in groups}
-        for r in per_p.collect():
-            rows[tuple(r[k] for k in keys)][int(r["_pi"])] = (float(r["_lo"]), float(r["_hi"]))
-        result = []
-        for g in groups:
-            key = tuple(g[k] for k in keys)
-            n = int(g["_n"])
-            vals = []
-            for pi in range(len(probs)):
-                lo_x, hi_x = rows[key][pi]
-                pos = fracs[pi] * (n - 1)
-                vals.append(lo_x + (pos - math.floor(pos)) * (hi_x - lo_x))
-            result.append((*key, n, *vals))
-        return spark.createDataFrame(result, out_schema)
-    finally:
-        counts.unpersist()
+    counts = value_counts(df, keys, value)
+    if most_distinct(counts) <= direct_distinct:
+        direct = counts.groupBy("_group").agg(F.sum("_rows").alias("n"), F.percentile("_x", list(probs.values()), F.col("_rows")).alias("_q"))
+        return direct.select(*_ungrouped(keys), "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
+
+    # The two ranks around p * (n - 1), counted from 1, and the share of the way between them.
+    at = F.col("_p") * (F.col("n") - 1)
+    wanted = counts.groupBy("_group").agg(F.sum("_rows").alias("n"))
+    wanted = wanted.select("_group", "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs.values()])).alias("_i", "_p"))
+    wanted = wanted.select("_group", "n", "_i", (at - F.floor(at)).alias("_part"), F.explode(F.array(F.floor(at) + 1, F.least(F.floor(at) + 2, "n"))).alias("_rank"))
+    found = RankedValues.of(counts, ranges, direct_distinct).at(wanted.withColumn("_rank", F.col("_rank").cast("bigint")))
+    pairs = found.groupBy("_group", "n", "_i").agg((F.min("_x") + F.first("_part") * (F.max("_x") - F.min("_x"))).alias("_q"))
+    columns = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(probs)]
+    return pairs.groupBy("_group", "n").agg(*columns).select(*_ungrouped(keys), "n", *probs)

@@ -369,6 +369,12 @@ class Study:
         spec = M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"), platform_after=1)
         return self._fit("link", self._count_sample, "ces_score", spec, "ols")
 
+    def followon_value_bootstrap_ci(self) -> DataFrame:
+        valued = self.model_sample.where("followon_value > 0 and ces_score is not null")
+        return bootstrap_median_ci(
+            valued, ["had_kyc_contact", "ces_score"], "followon_value", self.cfg.n_boot, self.cfg.ci, self.cfg.seed
+        )
+
     def propensity_weighted_effect(self) -> DataFrame:
         return propensity_weighted_effect(self.anchored_exposure, self.sources.money_movements, self.cfg)
 

@@ -40,3 +40,10 @@ def new_run_dir(spark: SparkSession, name: str = "cohortlab") -> str:
 def persist(df: DataFrame) -> DataFrame:
     """Keep a reused intermediate in memory, spilling to disk; lost blocks recompute from lineage."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back: later steps see the same rows whatever is recomputed."""
+    folder = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

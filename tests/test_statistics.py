@@ -247,3 +247,38 @@ def test_rare_group_without_one_outcome_is_separation(spark):
     rows = [(float(i % 2), 1.0, 0.0) for i in range(2000)] + [(1.0, 1.0, 1.0)] * 3
     with pytest.raises(glm.FitError, match="separation"):
         glm.fit(_design(spark, rows), "y", ["Intercept", "x"], "logit")
+
+
+def _resample_median_quantile(values, prob):
+    """Quantile of the median of resamples of an odd number of distinct values, from the binomial law."""
+    n, m = len(values), (len(values) + 1) // 2
+    for r, value in enumerate(sorted(values), 1):
+        terms = [math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(r / n) + (n - k) * math.log1p(-r / n) for k in range(m, n)] if r < n else []
+        if r == n or sum(map(math.exp, terms)) + (r / n) ** n >= prob:
+            return value
+
+
+@pytest.mark.parametrize("direct", [100_000, 0])
+def test_bootstrap_of_continuous_values(spark, direct):
+    """Cells of continuous values, ordered whole or spread over value ranges, give the same bounds."""
+    rng = np.random.default_rng(6)
+    cells = {"a": rng.lognormal(size=501).tolist(), None: rng.lognormal(3, 2, size=301).tolist(), "b": [4.5], "c": [1.0, 3.0]}
+    rows = spark.createDataFrame([(g, v) for g, values in cells.items() for v in [*values, None]], "g string, v double")
+    got = {r.g: r for r in bootstrap_median_ci(rows, ["g"], "v", direct_distinct=direct).collect()}
+    for g, values in cells.items():
+        assert got[g]["n"] == len(values) and got[g]["median"] == pytest.approx(np.median(values), rel=1e-12)
+    for g in ("a", None):
+        low, high = ([_resample_median_quantile(cells[g], p) for p in band] for band in ((0.01, 0.04), (0.96, 0.99)))
+        assert low[0] <= got[g]["lo"] <= low[1] and high[0] <= got[g]["hi"] <= high[1]
+    assert (got["b"]["lo"], got["b"]["hi"], got["c"]["lo"], got["c"]["hi"]) == (4.5, 4.5, 1.0, 3.0)
+
+
+@pytest.mark.parametrize("direct", [100_000, 3])
+def test_quantiles_of_very_many_groups(spark, direct):
+    from cohortlab.operators.quantiles import group_quantiles
+
+    rows = spark.range(400_000).selectExpr("id % 50000 as g", "pmod(xxhash64(id), 1000) / 8 as v").cache()
+    found = group_quantiles(rows, ["g"], "v", {"q": 0.3}, 4, direct)
+    want = rows.groupBy("g").agg(F.percentile("v", 0.3).alias("p"))
+    matched = found.join(want, "g").where("abs(q - p) < 1e-9 and n = 8")
+    assert matched.count() == 50_000
