@@ -23,6 +23,36 @@ def chi2_one_dof_sf(x: float) -> float:
     return math.erfc(math.sqrt(max(x, 0.0) / 2.0))
 
 
+def chi2_sf(x: float, dof: int) -> float:
+    """P(X >= x) for a chi-square variable: the upper regularized incomplete gamma Q(dof / 2, x / 2)."""
+    a, z = dof / 2.0, x / 2.0
+    if z <= 0.0:
+        return 1.0
+    front = math.exp(a * math.log(z) - z - math.lgamma(a))
+    if z < a + 1.0:
+        # Power series of the lower tail.
+        term = total = 1.0 / a
+        k = a
+        while term > total * 1e-17:
+            k += 1.0
+            term *= z / k
+            total += term
+        return max(0.0, 1.0 - front * total)
+    # Continued fraction of the upper tail (modified Lentz).
+    b = z + 1.0 - a
+    c, d = 1e300, 1.0 / b
+    h, i, step = d, 0, 0.0
+    while abs(step - 1.0) > 1e-15:
+        i += 1
+        part = i * (a - i)
+        b += 2.0
+        d = 1.0 / (part * d + b)
+        c = b + part / c
+        step = c * d
+        h *= step
+    return front * h
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction of the regularized incomplete beta function (modified Lentz)."""
     tiny = 1e-300

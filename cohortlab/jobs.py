@@ -298,3 +298,7 @@ def propensity_weighted_effect(spark: SparkSession, source_dir: str) -> DataFram
 def followon_value_bootstrap_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median follow-on transfer value with a bootstrap interval, per effort score within each contact arm."""
     return _study(spark, source_dir).followon_value_bootstrap_ci()
+
+def conversion_factor_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chi-square tests of conversion against platform, score, tenure and month, with the counts of every cell."""
+    return _study(spark, source_dir).conversion_factor_tests()

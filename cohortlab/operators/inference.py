@@ -7,7 +7,7 @@ or cells, never on the number of rows; only final statistics reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.distributions import chi2_one_dof_sf, mann_whitney_exact_sf, normal_two_sided
+from cohortlab.functions.distributions import chi2_one_dof_sf, chi2_sf, mann_whitney_exact_sf, normal_two_sided
 from cohortlab.operators.quantiles import DIRECT_DISTINCT, RankedValues, value_counts
 from cohortlab.session import persist
 
@@ -139,6 +139,43 @@ def chi_square_2x2(df: DataFrame, row: str, col: str) -> ChiSquare:
     return ChiSquare(stat, 1, chi2_one_dof_sf(stat), gap)
 
 
+def independence_tests(df: DataFrame, factors: Sequence[str], outcome: str, outcomes: Sequence[int] = (0, 1)) -> DataFrame:
+    """Chi-square test of each factor against ``outcome``, with observed and expected counts per cell.
+
+    One row per factor, level present and entry of ``outcomes``, absent cells included: factor, level (as
+    text), ``outcome``, observed, expected, and the factor's statistic, dof and p_value. A test leaves out rows
+    whose factor or outcome is null. At one degree of freedom the gaps between observed and expected shrink by
+    one half (Yates' correction); without any, the statistic is 0 and p is 1. All factors are counted in one
+    pass; a factor may have any number of levels.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors]))
+    rows = df.where(F.col(outcome).isin(*outcomes)).select(F.col(outcome).alias("_o"), cells.alias("_c"))
+    rows = rows.select("_o", "_c.*").where("level is not null")
+    count = F.array(*[F.count_if(F.col("_o") == o) for o in outcomes])
+    levels = rows.groupBy("factor", "level").agg(count.alias("_seen"), F.count("*").alias("_level"))
+    # One row per factor: a bounded side.
+    totals = rows.groupBy("factor").agg(count.alias("_outcomes"), F.count("*").alias("_all"), F.count_distinct("level").alias("_levels"))
+    table = levels.join(F.broadcast(totals), "factor").select(
+        "factor",
+        "level",
+        ((F.col("_levels") - 1) * (F.size(F.filter("_outcomes", lambda n: n > 0)) - 1)).cast("int").alias("dof"),
+        F.explode(F.arrays_zip(F.array(*map(F.lit, outcomes)).alias("o"), F.col("_seen").alias("n"), F.col("_outcomes").alias("t"))).alias("_c"),
+        "_level",
+        "_all",
+    )
+    table = table.select(
+        "factor", "level", F.col("_c.o").alias(outcome), F.col("_c.n").alias("observed"), (F.col("_level") * F.col("_c.t") / F.col("_all")).alias("expected"), "dof"
+    )
+    gap = F.abs(F.col("observed") - F.col("expected"))
+    gap = F.when(F.col("dof") == 1, F.greatest(gap - 0.5, F.lit(0.0))).otherwise(gap)
+    tested = table.groupBy("factor", "dof").agg(F.sum(F.when(F.col("dof") > 0, gap * gap / F.col("expected")).otherwise(0.0)).alias("statistic")).collect()
+    results = [(t.factor, float(t.statistic), chi2_sf(t.statistic, t.dof) if t.dof else 1.0) for t in tested]
+    results = df.sparkSession.createDataFrame(results, "factor string, statistic double, p_value double")
+    return table.join(F.broadcast(results), "factor").select(
+        "factor", "level", outcome, "observed", "expected", "statistic", "dof", "p_value"
+    )
+
+
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """n, mean, quartiles (linear interpolation) and the whiskers at the furthest values within 1.5 IQR."""
     v = F.col(value)

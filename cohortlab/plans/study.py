@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from cohortlab.config import StudyConfig
 from cohortlab.functions.messages import parse_messages
 from cohortlab.operators import glm
-from cohortlab.operators.inference import bootstrap_median_ci, box_stats, chi_square_2x2, mann_whitney
+from cohortlab.operators.inference import (
+    bootstrap_median_ci,
+    box_stats,
+    chi_square_2x2,
+    independence_tests,
+    mann_whitney,
+)
 from cohortlab.plans import cohort as C
 from cohortlab.plans import models as M
 from cohortlab.plans import monitor
@@ -288,6 +294,9 @@ class Study:
             "rate_gap double, statistic double, dof int, p_value double",
         )
 
+    def conversion_factor_tests(self) -> DataFrame:
+        return independence_tests(self.profile_rollup, ["platform", "ces_score", "is_existing_user", "survey_month"], "converted")
+
     # Models --------------------------------------------------------------------------------
 
     @cached_property

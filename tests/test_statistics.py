@@ -282,3 +282,38 @@ def test_quantiles_of_very_many_groups(spark, direct):
     want = rows.groupBy("g").agg(F.percentile("v", 0.3).alias("p"))
     matched = found.join(want, "g").where("abs(q - p) < 1e-9 and n = 8")
     assert matched.count() == 50_000
+
+
+def test_chi_square_tail_at_published_critical_values():
+    """Upper 5% and 1% points of the chi-square law as printed in its tables."""
+    from cohortlab.functions.distributions import chi2_one_dof_sf, chi2_sf
+
+    for dof, five, one in ((1, 3.841, 6.635), (2, 5.991, 9.210), (5, 11.070, 15.086), (10, 18.307, 23.209), (30, 43.773, 50.892), (100, 124.342, 135.807)):
+        assert chi2_sf(five, dof) == pytest.approx(0.05, abs=2e-5)
+        assert chi2_sf(one, dof) == pytest.approx(0.01, abs=1e-5)
+    for x in (1e-9, 0.3, 2.0, 40.0, 700.0):
+        assert chi2_sf(x, 1) == pytest.approx(chi2_one_dof_sf(x), rel=1e-11)
+        assert chi2_sf(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-11)
+
+
+def test_independence_of_any_table(spark):
+    """Platform by conversion, 30/10, 20/20 and 10/30; a factor with two levels; one with a single level."""
+    from cohortlab.operators.inference import independence_tests
+
+    rows = [(p, i % 2, "x", c) for p, (a, b) in {"ios": (30, 10), "web": (20, 20), "app": (10, 30)}.items() for i, c in enumerate([1] * a + [0] * b)]
+    rows += [(None, None, None, 1), ("ios", 1, "x", None)]
+    df = spark.createDataFrame(rows, "platform string, tenure int, same string, converted int")
+    got = {(r.factor, r.level, r.converted): r for r in independence_tests(df, ["platform", "tenure", "same"], "converted").collect()}
+    assert len(got) == 2 * (3 + 2 + 1)
+    assert {(k[1], k[2]): (r.observed, r.expected) for k, r in got.items() if k[0] == "platform"} == {
+        ("ios", 1): (30, 20.0), ("ios", 0): (10, 20.0), ("web", 1): (20, 20.0),
+        ("web", 0): (20, 20.0), ("app", 1): (10, 20.0), ("app", 0): (30, 20.0),
+    }
+    test = got["platform", "web", 0]
+    assert (test.statistic, test.dof) == (20.0, 2) and test.p_value == pytest.approx(math.exp(-10))
+    yates = chi_square_2x2(df.dropna(), "tenure", "converted")
+    assert got["tenure", "1", 1].statistic == pytest.approx(yates.statistic) and got["tenure", "1", 1].p_value == pytest.approx(yates.p)
+    assert [(r.statistic, r.dof, r.p_value) for k, r in got.items() if k[0] == "same"] == [(0.0, 0, 1.0)] * 2
+    one_outcome = independence_tests(df.where("converted = 1"), ["platform"], "converted").collect()
+    assert {(r.converted, r.expected, r.dof, r.p_value) for r in one_outcome if r.level == "web"} == {(1, 20.0, 0, 1.0), (0, 0.0, 0, 1.0)}
+    assert independence_tests(df.limit(0), ["platform"], "converted").count() == 0
