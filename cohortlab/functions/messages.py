@@ -17,10 +17,11 @@ def parse_json_object(text: Column) -> Column:
     """The message as a VARIANT when it is one valid JSON object, else null.
 
     The parser stops after the first value, so the text is read as the first element of an array that
-    must go on with the closing mark alone: anything after the object then breaks the array's shape.
+    must go on with the closing mark alone: anything after the object then breaks the array's shape. The mark is
+    a hash of the text, which no text can hold of itself.
     """
-    mark = "#end"
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
+    mark = F.md5(text)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     alone = (F.try_variant_get(v, "$[1]", "string") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
     first = F.try_variant_get(v, "$[0]", "variant")
     return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)

@@ -39,7 +39,7 @@ class MissingColumn(ValueError):
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with one header row, keeping its row order across part files."""
+    """Write ``df`` as CSV part files, each with a header row, keeping its row order across them."""
     df.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 

@@ -38,6 +38,14 @@ def test_profile_score_and_date_rules(spark):
     assert not got[5]["is_object"] and not got[6]["is_object"]
 
 
+def test_only_a_single_object_is_a_message(spark):
+    # Made-up texts that go on after the object, one of them with what looks like the end of an array.
+    bad = ['{"profileId":3},"#end"] junk', '{"profileId":3},"x"]', '{"profileId":3} {}', '{"profileId":3},{"profileId":4}', '{"profileId":3}]', ""]
+    good = ['{"profileId":3}', ' {"profileId":3, "profileId":3} \n', '{"profileId":3,"x":"#end\\"]"}']
+    got = {r["message"]: r["profile_id"] for r in parse_messages(_messages(spark, bad + good)).collect() if r["is_object"]}
+    assert got == dict.fromkeys(good, 3)
+
+
 def test_comment_keeps_spaces_and_drops_quotes(spark):
     # Made-up comment text with quotes, commas, a line break and edge spaces.
     text = '{"profileId": 1, "feedback": {"comment": "  say \\"hi\\", then\\nleave  "}}'
