@@ -34,6 +34,8 @@ class PivotConfig:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; scaled first, since squares of very large or small numbers leave the range of doubles."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

@@ -59,3 +59,11 @@ def test_odd_rows(spark):
     linked = {1: (2, 1, True), 2: (2, 1, False), 11: (2, 1, False)}
     assert got == {i: linked.get(i, (0, i, True)) for i, *_ in rows}
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_very_large_and_small_numbers(spark):
+    """Six nearly parallel vectors of any length link with each other, and none with a seventh."""
+    near = [[0.1, 0.99], [0.1, 1.0], [1e199, 1e200], [1.1e199, 1e200], [1e-201, 1e-200], [1e-320, 1e-319]]
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in enumerate([*near, [1e-200, 1e-201]])], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()}
+    assert got == {**dict.fromkeys(range(6), (5, 0)), 6: (0, 6)}
