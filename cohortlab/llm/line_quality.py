@@ -13,14 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.llm.linking import written
 from cohortlab.llm.text import IS_SPACE, chunks, distinct, text_bytes, word_hashes
 
-#: Most labelled documents a model is fitted on. They are the ones with the smallest hash of their id.
-TRAIN_DOCS = 20_000
+#: Most labelled documents, and most of their lines, that a model is fitted on. They are the documents with the
+#: smallest hash of their id; 400,000 lines take about 60 MB.
+TRAIN_DOCS, TRAIN_LINES = 20_000, 400_000
+#: Longer texts are trained on as several chains of consecutive lines.
+CHAIN_LINES = 200
 #: Lines longer than this count as several, so that one unbroken text is judged in parts.
 LINE_BYTES = 400
 
@@ -122,6 +126,13 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, keep: np.ndarray) -> tuple
     return good, pairs
 
 
+def chain_bounds(bounds: np.ndarray, longest: int = CHAIN_LINES) -> np.ndarray:
+    """``bounds`` of texts with further ones, so that no chain has more than ``longest`` lines."""
+    parts = np.maximum(1, -(-np.diff(bounds) // longest))
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(bounds[:-1], parts) + place * longest, bounds[-1])
+
+
 def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rounds: int = 300, decay: float = 1e-3) -> LineModel:
     """Gradient ascent (Adam steps) on the mean log-likelihood per line of fully labelled texts."""
     mean, scale = features.mean(axis=0), features.std(axis=0)
@@ -130,8 +141,9 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rounds: in
     counts = np.diff(bounds)
     y = np.repeat(labels, counts).astype(float)
     share = np.repeat(1 / np.maximum(1, counts), counts) / max(1, (counts > 0).sum())
+    bounds = chain_bounds(bounds)
     inner = np.ones(len(x), dtype=bool)
-    inner[bounds[:-1][counts > 0]] = False
+    inner[bounds[:-1][np.diff(bounds) > 0]] = False
     theta = np.zeros(x.shape[1] + 2)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     seen = np.stack([inner * (1 - y), inner * y], axis=1)
@@ -143,11 +155,12 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rounds: in
     return LineModel(mean, scale, theta[:-2], theta[-2:])
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> LineModel:
-    """Fit on up to ``limit`` labelled documents (doc_id, text; doc_id, quality 0 or 1).
+def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS, lines: int = TRAIN_LINES) -> LineModel:
+    """Fit on up to ``limit`` labelled documents (doc_id, text; doc_id, quality 0 or 1) with up to ``lines`` lines.
 
-    Beyond the limit the documents with the smallest hash of their id are taken, which is a random but
-    reproducible sample. The features of all their lines, not their texts, come to the driver.
+    Beyond either limit the documents with the smallest hash of their id are taken, which is a random but
+    reproducible sample; a text of more than ``lines`` lines is not used. The features of all lines of the
+    sample, not their texts, come to the driver. A document with both labels counts as bad.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
@@ -159,8 +172,12 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS
             rows = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "features": pa.array(rows, pa.binary())})
 
-    found = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(run, "doc_id bigint, quality int, features binary")
-    rows = sorted((r for r in found.collect() if r.features), key=lambda r: r.doc_id)
+    # At most ``limit`` rows: a bounded side, so no text is shuffled.
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(run, "doc_id bigint, quality int, features binary")
+    sizes = written(found.withColumn("lines", F.expr(f"octet_length(features) div {4 * N_FEATURES}")).where(F.col("lines").between(1, lines)))
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "features").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = sizes.withColumn("so_far", F.sum("lines").over(order)).where(F.col("so_far") <= lines)
+    rows = sorted(taken.select("doc_id", "quality", "features").collect(), key=lambda r: r.doc_id)
     if len({r.quality for r in rows}) < 2:
         share = float(rows[0].quality) if rows else 0.5
         weights = np.zeros(N_FEATURES)
@@ -191,7 +208,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3) -> DataFrame:
-    """``docs`` with all its columns, without the documents that score under ``least``."""
+    """``docs`` with all its columns, without the documents that score under ``least``; texts without words go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

@@ -1,10 +1,12 @@
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from cohortlab.llm import jobs, line_quality
-from cohortlab.llm.line_quality import fit, keep_good, line_features, marginals, score_quality, train_line_model
+from cohortlab.llm.line_quality import chain_bounds, fit, keep_good, line_features, marginals, score_quality, train_line_model
 from cohortlab.llm.text import text_bytes
 
 
@@ -57,6 +59,25 @@ def test_training_sees_all_lines_in_order(spark, monkeypatch):
     assert features == pytest.approx(line_features(*text_bytes(pa.array(texts)))[0], rel=1e-6)
 
 
+def test_long_texts_are_trained_on_in_chains(spark, monkeypatch):
+    assert chain_bounds(np.array([0, 0, 5, 12, 13]), 3).tolist() == [0, 0, 3, 5, 8, 11, 12, 13]
+    rng, n = np.random.default_rng(3), 100_000
+    x, bounds = np.column_stack([np.ones(n + 400), rng.normal(size=n + 400)]), np.array([0, n, n + 200, n + 400])
+    x[:, 1] += np.repeat([2, 0, 2], np.diff(bounds))
+    start = time.monotonic()
+    model = fit(x, bounds, np.array([1, 0, 1]))
+    assert time.monotonic() - start < 60
+    good, _ = marginals((x - model.mean) / model.scale @ model.weights, bounds, model.keep)
+    assert good[:n].mean() > 0.9 and good[n : n + 200].mean() < 0.1
+
+    texts = ["\n".join(f"Line {k}" for k in range(size)) for size in (40, 25, 30, 70)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    monkeypatch.setattr(line_quality, "fit", lambda *given: given)
+    sizes = np.diff(train_line_model(docs, labels, lines=66)[1]).tolist()
+    assert len(sizes) == 2 and sum(sizes) <= 66
+
+
 def test_odd_documents(spark, data_dir):
     texts = [None, "", " \n\n ", "a", "x" * 100_000, "\n".join(["The same line."] * 5000), "é\té"]
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, score double")
