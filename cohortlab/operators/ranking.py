@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _order_struct(order: Sequence[Column | str]) -> list[Column]:
@@ -17,14 +18,35 @@ def _order_struct(order: Sequence[Column | str]) -> list[Column]:
     return parts
 
 
+def time_order(time: str, number: str) -> Column:
+    """One decimal that orders rows by a timestamp without zone, then by a whole number; nulls last in both.
+
+    Spark keeps a minimum of fixed width in a hash table, where a minimum of structs makes it sort all rows.
+    """
+    return F.expr(
+        f"cast(coalesce(cast(timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', {time}) as decimal(18,0)), 999999999999999999BD)"
+        f" * 20000000000000000000BD + coalesce(cast({number} as decimal(20,0)), 9223372036854775808BD) as decimal(38,0))"
+    )
+
+
+def _fixed_width(df: DataFrame, columns: Sequence[str]) -> bool:
+    kinds = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return all(isinstance(df.schema[c].dataType, kinds) for c in columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row that comes first by ``order`` (ascending, nulls last).
 
-    Written as an aggregation of ``min(struct(order, values))``, so each map task keeps only its own
-    first row per key before the shuffle. A key holding a third of all rows costs one row per
-    task in the exchange, not a third of the table in one task. ``order`` must break all ties
-    between rows that differ in ``values``.
+    Written as an aggregation, so each map task keeps only its own first row per key before the shuffle. A key
+    holding a third of all rows costs one row per task in the exchange, not a third of the table in one task.
+    Where ``order`` is a time and a whole number and all ``values`` have a fixed width, tasks combine rows in a
+    hash table; otherwise they sort them first. ``order`` must break all ties between rows that differ in
+    ``values``.
     """
+    types = [df.schema[c].dataType for c in order]
+    if len(types) == 2 and isinstance(types[0], T.TimestampNTZType) and isinstance(types[1], T.IntegralType) and _fixed_width(df, values):
+        ordered = df.select(*keys, *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)], time_order(*order).alias("_order"))
+        return ordered.groupBy(*keys).agg(*[F.min_by(f"_v{i}", "_order").alias(v) for i, v in enumerate(values)])
     parts = _order_struct(order)
     names = [f"_o{i}" for i in range(len(parts))]
     packed = F.struct(*[p.alias(n) for p, n in zip(parts, names)], *[F.col(v).alias(v) for v in values])

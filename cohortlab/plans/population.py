@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
-from cohortlab.operators.ranking import md5_order_key, smallest_by_hash
+from cohortlab.operators.ranking import md5_order_key, smallest_by_hash, time_order
 from cohortlab.plans import cohort as C
 from cohortlab.sources.tables import Sources
 
@@ -110,15 +110,9 @@ def population_comparison(
 
 def first_leg_per_transfer(valid_since: DataFrame) -> DataFrame:
     """Earliest valid leg of every transfer since the cutoff, and its number of valid legs."""
-    # One number orders the legs: microseconds, then movement id, nulls last. With fixed-width buffers
-    # Spark combines legs in a hash table before the shuffle instead of sorting every row.
-    order = F.expr(
-        "cast(cast(timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', created_ts) as decimal(18,0))"
-        " * 10000000000000000000BD + coalesce(cast(movement_id as decimal(20,0)), 9223372036854775808BD) as decimal(38,0))"
-    )
     return (
         valid_since.filter(F.col("transfer_id").isNotNull())
-        .withColumn("_order", order)
+        .withColumn("_order", time_order("created_ts", "movement_id"))
         .groupBy("profile_id", "transfer_id")
         .agg(
             F.min_by("movement_id", "_order").alias("first_movement_id"),

@@ -1,6 +1,8 @@
 """Distributed ranking and first-per-key agree with brute force and ignore partitioning."""
 
+import datetime as dt
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -40,3 +42,20 @@ def test_first_per_key_breaks_ties_and_puts_nulls_last(spark):
     df = spark.createDataFrame(rows, "k int, t int, id int, v string")
     got = {r["k"]: r["v"] for r in first_per_key(df, ["k"], ["t", "id"], ["v"]).collect()}
     assert got == {1: "a", 2: "n", 3: "x"}
+
+
+def test_first_per_key_combines_in_a_hash_table(spark):
+    """Made-up times before and after 1970, missing ones, ties, negative numbers and missing values."""
+    rng = random.Random(1)
+    at = [None, dt.datetime(1969, 5, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 0, 0, 1)]
+    rows = {(rng.randrange(80), rng.choice(at), rng.choice([None, -5, 0, 7, 2**62])) for _ in range(900)}
+    rows = [(*r, None if i % 5 == 0 else i) for i, r in enumerate(sorted(rows, key=str))]
+    df = spark.createDataFrame(rows * 2, "k int, t timestamp_ntz, id bigint, v int")
+    first = first_per_key(df, ["k"], ["t", "id"], ["v", "t"])
+    want = {}
+    for k, t, i, v in rows:
+        key = (t is None, t or at[1], i is None, i or 0)
+        want[k] = min(want.get(k, (key, v, t)), (key, v, t), key=lambda r: r[0])
+    assert {r.k: (r.v, r.t) for r in first.collect()} == {k: w[1:] for k, w in want.items()}
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
