@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,19 @@ def bounded_broadcast(df: DataFrame, known_rows: int | None, max_rows: int) -> D
     if known_rows is not None and known_rows <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def attach_first_known(
+    df: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str], defaults: Mapping[str, object]
+) -> DataFrame:
+    """``df`` with the columns of ``defaults``, each the first value ``source`` knows for the row's keys.
+
+    A key may have many rows in ``source``. Per column its first non-null value by ``order`` (ascending, nulls
+    last) counts, so values can come from different rows; a key without any gets the default. Rows of ``df``
+    are kept as they are; a null key gets the defaults.
+    """
+    place = F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))])
+    firsts = [F.min_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_first_{c}") for c in defaults]
+    known = source.groupBy(*keys).agg(*firsts)
+    values = [F.coalesce(f"_first_{c}", F.lit(default)).alias(c) for c, default in defaults.items()]
+    return df.join(known, list(keys), "left").select(*df.columns, *values)

@@ -2,7 +2,8 @@
 
 ``Study.open(spark, source_dir)`` returns the same object for the same session, folder and
 configuration, so a batch of reports shares one parse of the messages, one persisted cohort and
-one persisted rollup.
+one persisted rollup. Once a source file is added, changed or removed, it opens a new study and
+releases the old one's tables.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from cohortlab.plans.outcomes import profile_rollup
 from cohortlab.plans.weighting import propensity_weighted_effect
 from cohortlab.session import new_run_dir, persist
 from cohortlab.sources.csv import export_csv
-from cohortlab.sources.tables import Sources
+from cohortlab.sources.tables import Sources, sources_state
 
-_OPEN: dict[tuple, "Study"] = {}
+_OPEN: dict[tuple, tuple[str, "Study"]] = {}
 _LOCK = threading.Lock()
 
 
@@ -51,11 +52,21 @@ class Study:
     def open(cls, spark: SparkSession, source_dir: str, config: StudyConfig | None = None) -> "Study":
         key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(source_dir), config or StudyConfig())
         with _LOCK:
-            study = _OPEN.get(key)
-            if study is None:
-                study = _OPEN[key] = cls(spark, source_dir, config)
+            state = sources_state(spark, source_dir)
+            known, study = _OPEN.get(key, (None, None))
+            if known != state:
+                if study:
+                    study.release()
+                study = cls(spark, source_dir, config)
+                _OPEN[key] = state, study
             return study
 
+    def release(self) -> None:
+        """Free the memory and disk that the study's persisted tables take; they are computed again if still used."""
+        for table in self.__dict__.values():
+            if isinstance(table, DataFrame) and table.is_cached:
+                table.unpersist()
+
     @cached_property
     def run_dir(self) -> str:
         return self._run_dir or new_run_dir(self.spark)

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.sources.schemas import SOURCES
@@ -59,3 +60,11 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def sources_state(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the sources is added, changed or removed. Only lists the files."""
+    paths = [table_path(source_dir, name) for name in SOURCES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    known = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count("*"), F.sum(known)).first()))
