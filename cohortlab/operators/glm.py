@@ -9,6 +9,9 @@ every step is one Spark aggregation with the coefficients as literals. Both path
 same per-row formulas, written once against an operator namespace. Columns are standardised for the
 fit and the estimates given back in the columns' own units.
 
+A category with any number of levels is no column per level: sums are grouped by level, and since a row
+has one level only, the matrices to solve are diagonal there (see ``Arrow``).
+
 Families: Poisson (with HC0 robust errors), negative binomial NB2 (dispersion estimated), Gamma
 with log link, logistic, and least squares.
 """
@@ -56,12 +59,73 @@ class SparkOps:
 TermFn = Callable[[object, object, type], dict]
 
 
+@dataclass(frozen=True)
+class Levels:
+    """The values of a category ``column`` that get a term each; other values are the baseline."""
+
+    column: str = ""
+    values: tuple[str, ...] = ()
+
+    @property
+    def terms(self) -> list[str]:
+        return [f"{self.column}[T.{value}]" for value in self.values]
+
+
+@dataclass(frozen=True)
+class Arrow:
+    """A symmetric matrix that is full in its first rows and columns and diagonal in the rest.
+
+    ``dense`` holds the full block, ``cross`` its rows beside the diagonal, ``rest`` the diagonal. Memory and
+    work grow with the diagonal's length, not with its square.
+    """
+
+    dense: np.ndarray
+    cross: np.ndarray
+    rest: np.ndarray
+
+    @property
+    def reduced(self) -> np.ndarray:
+        """What is left for the dense part once the rest is solved for."""
+        return self.dense - (self.cross / self.rest) @ self.cross.T
+
+    def solve(self, r: np.ndarray) -> np.ndarray:
+        k = len(self.dense)
+        top = np.linalg.solve(self.reduced, r[:k] - (self.cross / self.rest) @ r[k:])
+        return np.append(top, (r[k:] - self.cross.T @ top) / self.rest)
+
+    def inverse(self, middle: Arrow | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Dense block and remaining diagonal of the inverse, or of inverse x ``middle`` x inverse."""
+        p, w = np.linalg.inv(self.reduced), self.cross / self.rest
+        if middle is None:
+            return p, 1 / self.rest + (w * (p @ w)).sum(axis=0)
+        q = middle.dense - middle.cross @ w.T - w @ middle.cross.T + (w * middle.rest) @ w.T
+        u = -p @ w
+        apart = (u * (q @ u)).sum(axis=0) + 2 * (u * (middle.cross - w * middle.rest)).sum(axis=0) / self.rest
+        return p @ q @ p, apart + middle.rest / self.rest**2
+
+    def bordered(self, row: np.ndarray, corner: float) -> Arrow:
+        """One more dense row and column, given in the order of the matrix."""
+        k = len(self.dense)
+        dense = np.block([[self.dense, row[:k, None]], [row[None, :k], np.array([[corner]])]])
+        return Arrow(dense, np.vstack([self.cross, row[k:]]), self.rest)
+
+    def is_singular(self, rows: float, level_rows: np.ndarray) -> bool:
+        """Whether some combination of terms carries next to no information per row."""
+        if (self.rest < 1e-10 * level_rows).any():
+            return True
+        return bool(np.linalg.eigvalsh(self.reduced / rows)[0] < 1e-10)
+
+
 @dataclass
 class Fit:
+    """Estimates of one model. ``cov`` is the covariance of the dense terms; level terms, which come last, have
+    their variance in ``level_var``."""
+
     family: str
     terms: list[str]
     coef: np.ndarray
     cov: np.ndarray
+    level_var: np.ndarray
     n: int
     p_values: np.ndarray | None = None
     dof: int | None = None
@@ -71,7 +135,7 @@ class Fit:
 
     @property
     def std_err(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.cov))
+        return np.sqrt(np.append(np.diag(self.cov), self.level_var))
 
     def get(self, term: str) -> tuple[float, float] | None:
         """(coefficient, p-value) of a term, or None when the term was not fitted."""
@@ -98,7 +162,8 @@ class _Scale:
         """``fit`` with its estimates in the columns' own units."""
         back = np.diag(1.0 / self.spread)
         back[0] -= self.centre / self.spread
-        fit.coef, fit.cov = back @ fit.coef, back @ fit.cov @ back.T
+        fit.coef = np.append(back @ fit.coef[: len(back)], fit.coef[len(back) :])
+        fit.cov = back @ fit.cov @ back.T
         fit.p_values = _p_values(fit.coef, fit.std_err, fit.dof)
         return fit
 
@@ -108,50 +173,66 @@ class _Backend:
 
     n: int
     scale: _Scale
+    level_rows: np.ndarray  # rows of each level that has a term
     ys: np.ndarray  # distinct outcome values
     yw: np.ndarray  # their total weights
 
     def sums(self, b: np.ndarray, fn: TermFn, vec: Sequence[str], mat: Sequence[str], scalar: Sequence[str]) -> dict:
         raise NotImplementedError
 
+    def close(self) -> None:
+        """Release what the sums are taken from."""
+
     def outcome_sums(self, fn: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Weighted sums over all outcomes of each row that ``fn`` gives for an array of outcome values."""
         return fn(self.ys) @ self.yw
 
 
 class _Local(_Backend):
-    def __init__(self, y: np.ndarray, x: np.ndarray, w: np.ndarray, intercept: bool):
+    def __init__(self, y: np.ndarray, x: np.ndarray, level: np.ndarray, w: np.ndarray, levels: int, intercept: bool):
         self.n = int(w.sum())
         centre = np.where(np.arange(x.shape[1]) > 0, w @ x / max(self.n, 1), 0.0) if intercept else np.zeros(x.shape[1])
         spread = np.sqrt(w @ np.square(x - centre) / max(self.n, 1))
         self.scale = _Scale.of(centre, spread)
         self.y, self.x, self.w = y, (x - centre) / self.scale.spread, w
+        self.level, self.levels = level.astype(int), levels
+        self.level_rows = self._by_level(w)
         ys, inv = np.unique(y, return_inverse=True)
         self.ys, self.yw = ys, np.bincount(inv, weights=w)
 
+    def _by_level(self, v: np.ndarray) -> np.ndarray:
+        return np.bincount(self.level, weights=v, minlength=self.levels + 1)[1:]
+
     def sums(self, b, fn, vec, mat, scalar):
-        eta = self.x @ b
-        t = fn(eta, self.y, NumpyOps)
+        k = self.x.shape[1]
+        t = fn(self.x @ b[:k] + np.append(0.0, b[k:])[self.level], self.y, NumpyOps)
         out = {}
         for name in vec:
-            out[name] = self.x.T @ (self.w * t[name])
+            v = self.w * t[name]
+            out[name] = np.append(self.x.T @ v, self._by_level(v))
         for name in mat:
-            out[name] = (self.x * (self.w * t[name])[:, None]).T @ self.x
+            v = self.w * t[name]
+            scaled = self.x * v[:, None]
+            cross = [self._by_level(column) for column in scaled.T]
+            out[name] = Arrow(scaled.T @ self.x, np.array(cross), self._by_level(v))
         for name in scalar:
             out[name] = float(np.sum(self.w * t[name]))
         return out
 
 
 class _Distributed(_Backend):
-    def __init__(self, table: DataFrame, y: str, xs: Sequence[str], w: str, max_outcomes: int, intercept: bool):
-        self.y, self.xs, self.w = y, list(xs), w
+    def __init__(self, table: DataFrame, y: str, xs: Sequence[str], w: str, max_outcomes: int, levels: int, intercept: bool):
+        self.y, self.xs, self.w, self.stored = y, list(xs), w, table
+        self.level_rows = np.zeros(levels)
+        for level, rows in table.where("_level > 0").groupBy("_level").agg(F.sum(w)).collect():
+            self.level_rows[level - 1] = rows
         n, *totals = table.agg(F.sum(w), *[F.sum(F.col(x) * F.col(w)) for x in xs]).first()
         self.n = int(n)
         centre = np.array([t / n if intercept and j else 0.0 for j, t in enumerate(totals)])
         apart = [F.sum(F.pow(F.col(x) - F.lit(float(c)), 2) * F.col(w)) for x, c in zip(xs, centre, strict=True)]
         self.scale = _Scale.of(centre, np.sqrt(np.array(table.agg(*apart).first(), dtype=float) / n))
         scaled = [((F.col(x) - float(c)) / float(s)).alias(x) for x, c, s in zip(xs, centre, self.scale.spread, strict=True)]
-        self.table = table.select(y, w, *scaled)
+        self.table = table.select(y, w, "_level", *scaled)
         grouped = table.groupBy(F.col(y).cast("double").alias("y")).agg(F.sum(w).alias("w"))
         outcomes = grouped.limit(max_outcomes + 1).collect()
         if len(outcomes) > max_outcomes:
@@ -172,66 +253,65 @@ class _Distributed(_Backend):
 
         return np.sum([r.sums for r in self.outcomes.mapInArrow(run, "sums array<double>").collect()], axis=0)
 
+    def close(self):
+        self.stored.unpersist()
+        if self.ys is None:
+            self.outcomes.unpersist()
+
     def sums(self, b, fn, vec, mat, scalar):
+        k, levels, table = len(self.xs), len(self.level_rows), self.table
         eta = F.lit(0.0)
         for bj, xj in zip(b, self.xs):
             eta = eta + F.lit(float(bj)) * F.col(xj)
+        if levels:
+            # One row per level of the model: a bounded side.
+            effects = [(i + 1, float(e)) for i, e in enumerate(b[k:])]
+            effects = table.sparkSession.createDataFrame(effects, "_level int, _effect double")
+            table = table.join(F.broadcast(effects), "_level", "left")
+            eta = eta + F.coalesce("_effect", F.lit(0.0))
         t = fn(eta, F.col(self.y), SparkOps)
-        w = F.col(self.w)
-        aggs, keys = [], []
-        p = len(self.xs)
+        xs, keys = [F.lit(1.0), *map(F.col, self.xs)], []
+        for name in dict.fromkeys([*vec, *mat, *scalar]):
+            keys += [(name, 0, j) for j in range(k + 1 if name in vec or name in mat else 1)]
+            keys += [(name, i, j) for i in range(1, k + 1) for j in range(i, k + 1) if name in mat]
+        found = table.groupBy("_level").agg(*[F.sum(F.col(self.w) * t[name] * xs[i] * xs[j]) for name, i, j in keys]).collect()
+        per_level = np.zeros((levels + 1, len(keys)))
+        for level, *values in found:
+            per_level[level] = [float("nan") if v is None else float(v) for v in values]
+        by_key = dict(zip(keys, per_level.T, strict=True))
+        out = {}
         for name in vec:
-            for j in range(p):
-                aggs.append(F.sum(w * t[name] * F.col(self.xs[j])))
-                keys.append((name, j, None))
+            out[name] = np.append([by_key[name, 0, j].sum() for j in range(1, k + 1)], by_key[name, 0, 0][1:])
         for name in mat:
-            for j in range(p):
-                for k in range(j, p):
-                    aggs.append(F.sum(w * t[name] * F.col(self.xs[j]) * F.col(self.xs[k])))
-                    keys.append((name, j, k))
+            dense = np.array([[by_key[name, min(i, j), max(i, j)].sum() for j in range(1, k + 1)] for i in range(1, k + 1)])
+            out[name] = Arrow(dense, np.array([by_key[name, 0, j][1:] for j in range(1, k + 1)]), by_key[name, 0, 0][1:])
         for name in scalar:
-            aggs.append(F.sum(w * t[name]))
-            keys.append((name, None, None))
-        row = self.table.agg(*aggs).first()
-        out = {name: np.zeros(p) for name in vec}
-        out.update({name: np.zeros((p, p)) for name in mat})
-        for value, (name, j, k) in zip(row, keys):
-            value = float(value) if value is not None else float("nan")
-            if j is None:
-                out[name] = value
-            elif k is None:
-                out[name][j] = value
-            else:
-                out[name][j, k] = out[name][k, j] = value
+            out[name] = by_key[name, 0, 0].sum()
         return out
 
 
 def compress(design: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
-    """Distinct (y, x) rows with their multiplicity as weight ``_w``."""
-    return design.groupBy(y, *xs).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    """Distinct rows of outcome, terms and level with their multiplicity as weight ``_w``."""
+    return design.groupBy(y, *xs, "_level").agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _backend(design: DataFrame, y: str, xs: Sequence[str], local_rows: int, intercept: bool) -> _Backend:
+def _backend(design: DataFrame, y: str, xs: Sequence[str], local_rows: int, levels: int, intercept: bool) -> _Backend:
     table = compress(design, y, xs)
     rows = table.limit(local_rows + 1).collect()
     if len(rows) <= local_rows:
-        arr = np.array([[float(v) for v in r] for r in rows], dtype=float).reshape(len(rows), len(xs) + 2)
-        return _Local(arr[:, 0], arr[:, 1 : 1 + len(xs)], arr[:, -1], intercept)
-    return _Distributed(table.persist(), y, xs, "_w", MAX_OUTCOME_VALUES, intercept)
-
-
-def _solve(h: np.ndarray, g: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(h, g)
+        arr = np.array([[float(v) for v in r] for r in rows], dtype=float).reshape(len(rows), len(xs) + 3)
+        return _Local(arr[:, 0], arr[:, 1 : 1 + len(xs)], arr[:, -2], arr[:, -1], levels, intercept)
+    return _Distributed(table.persist(), y, xs, "_w", MAX_OUTCOME_VALUES, levels, intercept)
 
 
 def _check_rank(backend: _Backend, terms: Sequence[str]) -> None:
     if backend.n == 0:
         raise FitError("no rows to fit")
-    for term, constant in zip(terms, backend.scale.constant, strict=True):
+    for term, constant in zip(terms, backend.scale.constant, strict=False):
         if constant and term != "Intercept":
             raise FitError(f"constant column {term}")
     xtx = backend.sums(np.zeros(len(terms)), lambda eta, y, ops: {"one": eta * 0 + 1.0}, [], ["one"], [])["one"]
-    if np.linalg.eigvalsh(xtx / backend.n)[0] < 1e-10:
+    if xtx.is_singular(backend.n, backend.level_rows):
         raise FitError("singular design: collinear terms")
 
 
@@ -253,7 +333,7 @@ def _newton(backend: _Backend, b: np.ndarray, fn: TermFn, max_iter: int = 100, t
     """Newton ascent on a concave log-likelihood with step halving."""
     s = backend.sums(b, fn, ["g"], ["h"], ["ll"])
     for _ in range(max_iter):
-        step = _solve(s["h"], s["g"])
+        step = s["h"].solve(s["g"])
         t = 1.0
         while True:
             cand = b + t * step
@@ -282,9 +362,7 @@ def fit_poisson(backend: _Backend, terms: Sequence[str]) -> Fit:
     if not ok:
         raise FitError("Poisson fit did not converge")
     s = backend.sums(b, _poisson_terms, [], ["h", "r2"], ["ll"])
-    a_inv = np.linalg.inv(s["h"])
-    cov = a_inv @ s["r2"] @ a_inv
-    return Fit("Poisson (robust SE)", list(terms), b, cov, backend.n, loglik=s["ll"])
+    return Fit("Poisson (robust SE)", list(terms), b, *s["h"].inverse(s["r2"]), backend.n, loglik=s["ll"])
 
 
 # Negative binomial (NB2) -----------------------------------------------------------------------
@@ -306,9 +384,9 @@ def _nb_terms(r: float):
     return fn
 
 
-def _nb_state(backend: _Backend, b: np.ndarray, theta: float):
-    """Log-likelihood, gradient and Hessian in (b, theta = log alpha)."""
-    r = math.exp(-theta)
+def _nb_state(backend: _Backend, params: np.ndarray, k: int) -> tuple[float, np.ndarray, Arrow]:
+    """Log-likelihood, gradient and negative Hessian; ``params[k]`` is log alpha, the others are coefficients."""
+    b, r = np.delete(params, k), math.exp(-params[k])
     s = backend.sums(b, _nb_terms(r), ["g", "hbr"], ["h"], ["sr", "hrr", "ll"])
 
     def outcome_terms(ys: np.ndarray) -> np.ndarray:
@@ -317,15 +395,7 @@ def _nb_state(backend: _Backend, b: np.ndarray, theta: float):
         )
 
     ll, g_r, h_rr = (s[k] + float(v) for k, v in zip(("ll", "sr", "hrr"), backend.outcome_sums(outcome_terms), strict=True))
-    p = len(b)
-    grad = np.zeros(p + 1)
-    grad[:p] = s["g"]
-    grad[p] = -r * g_r
-    hess = np.zeros((p + 1, p + 1))
-    hess[:p, :p] = -s["h"]
-    hess[:p, p] = hess[p, :p] = -r * s["hbr"]
-    hess[p, p] = r * g_r + r * r * h_rr
-    return ll, grad, hess
+    return ll, np.insert(s["g"], k, -r * g_r), s["h"].bordered(r * s["hbr"], -r * g_r - r * r * h_rr)
 
 
 def fit_negbin(backend: _Backend, terms: Sequence[str], max_iter: int = 200) -> Fit:
@@ -341,23 +411,24 @@ def fit_negbin(backend: _Backend, terms: Sequence[str], max_iter: int = 200) ->
     # Moment start for alpha: excess variance over the squared mean.
     s = backend.sums(b0, lambda eta, y, ops: {"ex": (y - ops.exp(eta)) * (y - ops.exp(eta)) - ops.exp(eta), "m2": ops.exp(eta) * ops.exp(eta)}, [], [], ["ex", "m2"])
     alpha0 = s["ex"] / s["m2"] if s["m2"] > 0 else 0.1
-    params = np.append(b0, math.log(min(max(alpha0, 0.05), 10.0)))
-    ll, grad, hess = _nb_state(backend, params[:p], params[p])
+    k = len(backend.scale.centre)
+    params = np.insert(b0, k, math.log(min(max(alpha0, 0.05), 10.0)))
+    ll, grad, information = _nb_state(backend, params, k)
     converged = False
     for _ in range(max_iter):
         try:
-            step = -np.linalg.solve(hess, grad)
+            step = information.solve(grad)
         except np.linalg.LinAlgError:
             break
         if grad @ step <= 0:
             # Not an ascent direction: fall back to gradient ascent scaled by the diagonal.
-            step = grad / np.maximum(np.abs(np.diag(hess)), 1e-8)
+            step = grad / np.maximum(np.abs(np.append(np.diag(information.dense), information.rest)), 1e-8)
         t = 1.0
         while True:
             cand = params + t * step
-            if cand[p] < -25:
+            if cand[k] < -25:
                 raise FitError("no maximum with alpha > 0")
-            ll2, g2, h2 = _nb_state(backend, cand[:p], cand[p])
+            ll2, g2, h2 = _nb_state(backend, cand, k)
             if np.isfinite(ll2) and ll2 >= ll - 1e-12 * abs(ll):
                 break
             t /= 2
@@ -365,23 +436,23 @@ def fit_negbin(backend: _Backend, terms: Sequence[str], max_iter: int = 200) ->
                 break
         if t < 1e-12:
             break
-        params, ll, grad, hess = cand, ll2, g2, h2
+        params, ll, grad, information = cand, ll2, g2, h2
         if np.max(np.abs(t * step)) < 1e-9 * (1 + np.max(np.abs(params))):
             converged = True
             break
     if not converged:
         raise FitError("negative binomial fit did not converge")
-    if params[p] < -18:
+    if params[k] < -18:
         raise FitError("no maximum with alpha > 0")
     try:
-        cov_full = np.linalg.inv(-hess)
+        cov, level_var = information.inverse()
     except np.linalg.LinAlgError as exc:
         raise FitError("singular Hessian") from exc
-    diag = np.diag(cov_full)
-    if not np.all(np.isfinite(diag)) or np.any(diag[:p] <= 0):
+    cov = np.delete(np.delete(cov, k, axis=0), k, axis=1)
+    variances = np.append(np.diag(cov), level_var)
+    if not np.all(np.isfinite(variances)) or np.any(variances <= 0):
         raise FitError("standard errors undefined")
-    cov = cov_full[:p, :p]
-    return Fit("NegBin", list(terms), params[:p], cov, backend.n, alpha=math.exp(params[p]), loglik=ll)
+    return Fit("NegBin", list(terms), np.delete(params, k), cov, level_var, backend.n, alpha=math.exp(params[k]), loglik=ll)
 
 
 def fit_count(backend: _Backend, terms: Sequence[str]) -> Fit:
@@ -409,7 +480,7 @@ def fit_gamma_log(backend: _Backend, terms: Sequence[str], max_iter: int = 100)
     b = _poisson_start(backend, p)
     for _ in range(max_iter):
         s = backend.sums(b, _gamma_terms, ["z"], ["one"], ["ll"])
-        new = _solve(s["one"], s["z"])
+        new = s["one"].solve(s["z"])
         if np.max(np.abs(new - b)) < 1e-10 * (1 + np.max(np.abs(new))):
             b = new
             break
@@ -421,8 +492,8 @@ def fit_gamma_log(backend: _Backend, terms: Sequence[str], max_iter: int = 100)
     if dof <= 0:
         raise FitError("no residual degrees of freedom")
     phi = s["pr"] / dof
-    cov = phi * np.linalg.inv(s["one"])
-    return Fit("Gamma", list(terms), b, cov, backend.n, loglik=s["ll"], extra={"scale": phi})
+    cov, level_var = s["one"].inverse()
+    return Fit("Gamma", list(terms), b, phi * cov, phi * level_var, backend.n, loglik=s["ll"], extra={"scale": phi})
 
 
 # Logistic --------------------------------------------------------------------------------------
@@ -446,12 +517,12 @@ def fit_logit(backend: _Backend, terms: Sequence[str]) -> Fit:
         b, ok = _newton(backend, np.zeros(p), _logit_terms, max_iter=100, tol=1e-10)
         s = backend.sums(b, _logit_terms, [], ["h"], ["ll"])
         # Where a term or a combination of terms decides the outcome, its rows stop carrying information.
-        if not ok or np.linalg.eigvalsh(s["h"] / backend.n)[0] < 1e-10 or s["ll"] > -1e-8:
+        if not ok or s["h"].is_singular(backend.n, backend.level_rows) or s["ll"] > -1e-8:
             raise FitError("perfect separation: the estimates do not converge")
-        cov = np.linalg.inv(s["h"])
+        cov, level_var = s["h"].inverse()
     except np.linalg.LinAlgError as exc:
         raise FitError("perfect separation: the information matrix is singular") from exc
-    return Fit("Logit", list(terms), b, cov, backend.n, loglik=s["ll"])
+    return Fit("Logit", list(terms), b, cov, level_var, backend.n, loglik=s["ll"])
 
 
 # Least squares ---------------------------------------------------------------------------------
@@ -465,7 +536,7 @@ def fit_ols(backend: _Backend, terms: Sequence[str]) -> Fit:
     """Least squares with Student-t p-values on n - p degrees of freedom and R squared."""
     p = len(terms)
     s = backend.sums(np.zeros(p), _ols_terms, ["y"], ["one"], ["yy", "ysum"])
-    b = _solve(s["one"], s["y"])
+    b = s["one"].solve(s["y"])
     rss = backend.sums(b, _ols_terms, [], [], ["res"])["res"]
     n = backend.n
     dof = n - p
@@ -473,9 +544,9 @@ def fit_ols(backend: _Backend, terms: Sequence[str]) -> Fit:
         raise FitError("no residual degrees of freedom")
     tss = s["yy"] - s["ysum"] ** 2 / n
     s2 = rss / dof
-    cov = s2 * np.linalg.inv(s["one"])
+    cov, level_var = s["one"].inverse()
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    return Fit("OLS", list(terms), b, cov, n, dof=dof, extra={"r2": r2})
+    return Fit("OLS", list(terms), b, s2 * cov, s2 * level_var, n, dof=dof, extra={"r2": r2})
 
 
 FAMILIES = {
@@ -488,20 +559,54 @@ FAMILIES = {
 }
 
 
-def prepare(design: DataFrame, y: str, terms: Sequence[str], local_rows: int = 200_000) -> _Backend:
-    """Compress a design table (outcome ``y``, numeric columns named ``terms``) for fitting.
+def prepare(design: DataFrame, y: str, terms: Sequence[str], local_rows: int = 200_000, levels: Levels = Levels()) -> _Backend:
+    """Compress a design table (outcome ``y``, numeric columns named ``terms``, the category of ``levels``) for fitting.
 
     Term names may hold characters such as '.', ':' or '[', so columns are renamed positionally.
     """
+    level = F.lit(0)
+    if levels.values:
+        # One row per level of the model: a bounded side.
+        numbers = design.sparkSession.createDataFrame([(v, i + 1) for i, v in enumerate(levels.values)], "_value string, _number int")
+        design = design.join(F.broadcast(numbers), F.col(f"`{levels.column}`") == F.col("_value"), "left")
+        level = F.coalesce("_number", F.lit(0))
     safe = design.select(
-        F.col(f"`{y}`").cast("double").alias("_y"), *[F.col(f"`{t}`").cast("double").alias(f"_x{i}") for i, t in enumerate(terms)]
+        F.col(f"`{y}`").cast("double").alias("_y"),
+        *[F.col(f"`{t}`").cast("double").alias(f"_x{i}") for i, t in enumerate(terms)],
+        level.alias("_level"),
     )
-    return _backend(safe, "_y", [f"_x{i}" for i in range(len(terms))], local_rows, terms[0] == "Intercept")
-
-
-def fit(design: DataFrame, y: str, terms: Sequence[str], family: str, local_rows: int = 200_000, check: bool = True) -> Fit:
-    """Fit ``family`` to a design table with outcome ``y`` and numeric columns named ``terms``."""
-    backend = prepare(design, y, terms, local_rows)
-    if check:
-        _check_rank(backend, terms)
-    return backend.scale.restore(FAMILIES[family](backend, list(terms)))
+    return _backend(safe, "_y", [f"_x{i}" for i in range(len(terms))], local_rows, len(levels.values), terms[0] == "Intercept")
+
+
+def fit(
+    design: DataFrame,
+    y: str,
+    terms: Sequence[str],
+    family: str,
+    local_rows: int = 200_000,
+    check: bool = True,
+    levels: Levels = Levels(),
+) -> Fit:
+    """Fit ``family`` to a design table with outcome ``y``, numeric columns named ``terms`` and a category."""
+    backend = prepare(design, y, terms, local_rows, levels)
+    try:
+        names = [*terms, *levels.terms]
+        if check:
+            _check_rank(backend, names)
+        return backend.scale.restore(FAMILIES[family](backend, names))
+    finally:
+        backend.close()
+
+
+def with_predictor(design: DataFrame, fitted: Fit, levels: Levels = Levels()) -> DataFrame:
+    """``design`` with the linear predictor of ``fitted`` as column ``_eta``."""
+    effects = dict(zip(fitted.terms, fitted.coef.tolist(), strict=True))
+    eta = F.lit(0.0)
+    for term in fitted.terms[: len(effects) - len(levels.values)]:
+        eta = eta + F.lit(effects[term]) * F.col(f"`{term}`")
+    if levels.values:
+        rows = [(value, effects[term]) for value, term in zip(levels.values, levels.terms, strict=True)]
+        rows = design.sparkSession.createDataFrame(rows, "_value string, _effect double")
+        design = design.join(F.broadcast(rows), F.col(f"`{levels.column}`") == F.col("_value"), "left")
+        eta = eta + F.coalesce("_effect", F.lit(0.0))
+    return design.withColumn("_eta", eta).drop("_value", "_effect")

@@ -3,7 +3,7 @@
 Follow-on outcomes exclude the first transfer: count ``send_count - 1`` and value
 ``send_value - first_amount``, each capped above at its 95th percentile over the converters in
 its sample. Designs hold an intercept, numeric terms, 0/1 platform dummies against the
-alphabetically first level present, and product terms.
+alphabetically first level present, and product terms. The dummies are not expanded into columns: a design keeps the platform itself.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.distributions import significance
-from cohortlab.operators.glm import Fit
+from cohortlab.operators import glm
+from cohortlab.operators.glm import Fit, Levels
 from cohortlab.operators.quantiles import group_quantiles
 
 COEFFICIENT_SCHEMA = T.StructType(
@@ -35,10 +36,6 @@ COEFFICIENT_SCHEMA = T.StructType(
     ]
 )
 
-# The most platform levels a design may expand into dummies; more means the column is not a category.
-MAX_LEVELS = 1000
-
-
 def followon_caps(converters: DataFrame, q: float = 0.95) -> DataFrame:
     """The q-quantile caps of follow-on count (over f >= 0) and follow-on value (over v > 0).
 
@@ -76,49 +73,43 @@ def winsorized_followon(converters: DataFrame, caps: dict[str, float | None]) ->
 
 @dataclass(frozen=True)
 class Spec:
-    """Terms of one model: numeric columns, whether to add platform dummies, and product terms."""
+    """Terms of one model: numeric columns, whether to add a term per platform, and product terms."""
 
     numeric: tuple[str, ...]
     platform: bool = True
     products: tuple[tuple[str, str], ...] = ()
-    platform_after: int | None = None
 
 
-def design(df: DataFrame, y: str, spec: Spec, id_col: str = "profile_id") -> tuple[DataFrame, list[str]]:
-    """The design table (id, y, one double column per term) and its term names.
+@dataclass(frozen=True)
+class Design:
+    """A design table (id, y, a double column per numeric term, the platform) with its terms and levels."""
+
+    table: DataFrame
+    terms: list[str]
+    levels: Levels
+
+    def fit(self, family: str, local_rows: int) -> Fit:
+        return glm.fit(self.table, "y", self.terms, family, local_rows, levels=self.levels)
+
+
+def design(df: DataFrame, y: str, spec: Spec, id_col: str = "profile_id") -> Design:
+    """The design of one model.
 
     Rows with a null in y or any used source column are dropped first; the platform levels are
-    those present in the remaining rows.
+    those present in the remaining rows, of which any number will do.
     """
     used = [y, *spec.numeric] + (["platform"] if spec.platform else [])
     for a, b in spec.products:
         used += [a, b]
     rows = df.dropna(subset=list(dict.fromkeys(used)))
-    levels: list[str] = []
+    columns = {"Intercept": F.lit(1.0)}
+    columns |= {name: F.col(name).cast("double") for name in spec.numeric}
+    columns |= {f"{a}:{b}": F.col(a).cast("double") * F.col(b).cast("double") for a, b in spec.products}
+    levels = Levels()
     if spec.platform:
-        found = rows.select("platform").distinct().limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError("platform has too many levels to expand into dummies")
-        levels = sorted(r[0] for r in found)[1:]
-    cols = [F.col(id_col).alias(id_col), F.col(y).cast("double").alias("y"), F.lit(1.0).alias("Intercept")]
-    terms = ["Intercept"]
-    numeric = list(spec.numeric)
-    split = spec.platform_after if spec.platform_after is not None else len(numeric)
-    for name in numeric[:split]:
-        cols.append(F.col(name).cast("double").alias(name))
-        terms.append(name)
-    for a, b in spec.products:
-        name = f"{a}:{b}"
-        cols.append((F.col(a).cast("double") * F.col(b).cast("double")).alias(name))
-        terms.append(name)
-    for level in levels:
-        name = f"platform[T.{level}]"
-        cols.append(F.when(F.col("platform") == F.lit(level), 1.0).otherwise(0.0).alias(name))
-        terms.append(name)
-    for name in numeric[split:]:
-        cols.append(F.col(name).cast("double").alias(name))
-        terms.append(name)
-    return rows.select(*cols), terms
+        levels = Levels("platform", tuple(sorted(r[0] for r in rows.select("platform").distinct().collect())[1:]))
+    kept = [F.col(id_col), F.col(y).cast("double").alias("y"), *[c.alias(name) for name, c in columns.items()]]
+    return Design(rows.select(*kept, *(["platform"] if spec.platform else [])), list(columns), levels)
 
 
 def coefficient_rows(model: str, fit: Fit, drop_intercept: bool = False) -> list[tuple]:
@@ -152,18 +143,19 @@ def moderation_row(model: str, fit: Fit, focal: str, moderator: str) -> tuple:
     return (model, focal, moderator, at0, at1, p_int, stronger)
 
 
-def long_design(design_df: DataFrame, terms: Sequence[str], id_col: str = "profile_id") -> DataFrame:
+def long_design(model: Design, id_col: str = "profile_id") -> DataFrame:
     """Design rows as (id, term, value), with the outcome as term 'y'."""
-    names = ["y", *terms]
-    pairs = F.array(*[F.struct(F.lit(n).alias("term"), F.col(f"`{n}`").cast("double").alias("value")) for n in names])
-    return design_df.select(F.col(id_col), F.explode(pairs).alias("_p")).select(id_col, "_p.term", "_p.value")
+    pairs = F.array(*[F.struct(F.lit(n).alias("term"), F.col(f"`{n}`").cast("double").alias("value")) for n in ["y", *model.terms]])
+    if model.levels.values:
+        levels = F.arrays_zip(F.lit(model.levels.terms).alias("term"), F.lit(list(model.levels.values)).alias("level"))
+        dummies = F.transform(levels, lambda v: F.struct(v.term.alias("term"), (v.level == F.col("platform")).cast("double").alias("value")))
+        pairs = F.concat(pairs, dummies)
+    return model.table.select(F.col(id_col), F.explode(pairs).alias("_p")).select(id_col, "_p.term", "_p.value")
 
 
-def probabilities(design_df: DataFrame, fit: Fit) -> DataFrame:
-    eta = F.lit(0.0)
-    for t, b in zip(fit.terms, fit.coef):
-        eta = eta + F.lit(float(b)) * F.col(f"`{t}`")
-    return design_df.select("profile_id", F.col("y").cast("int").alias("converted"), (1.0 / (1.0 + F.exp(-eta))).alias("probability"))
+def probabilities(model: Design, fit: Fit) -> DataFrame:
+    rows = glm.with_predictor(model.table, fit, model.levels)
+    return rows.select("profile_id", F.col("y").cast("int").alias("converted"), (1.0 / (1.0 + F.exp(-F.col("_eta")))).alias("probability"))
 
 
 def null_loglik_binary(k: float, n: float) -> float:

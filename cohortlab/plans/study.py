@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.messages import parse_messages
-from cohortlab.operators import glm
 from cohortlab.operators.inference import (
     bootstrap_median_ci,
     box_stats,
@@ -327,8 +326,8 @@ class Study:
         fits = self.__dict__.setdefault("_fits", {})
         memo = (key, y, spec, family)
         if memo not in fits:
-            design_df, terms = M.design(sample, y, spec)
-            fits[memo] = (glm.fit(design_df, "y", terms, family, self.cfg.local_design_rows), design_df, terms)
+            model = M.design(sample, y, spec)
+            fits[memo] = model.fit(family, self.cfg.local_design_rows), model
         return fits[memo]
 
     @property
@@ -337,17 +336,16 @@ class Study:
 
     def count_fit(self, name: str):
         specs = {
-            "followon_count": M.Spec(("ces_score", "had_kyc_contact"), platform_after=1),
+            "followon_count": M.Spec(("ces_score", "had_kyc_contact")),
             "score_x_contact": M.Spec(("ces_score", "had_kyc_contact"), products=(("ces_score", "had_kyc_contact"),)),
-            "baseline": M.Spec(("ces_score", "had_kyc_contact"), platform_after=1),
-            "A": M.Spec(("ces_score", "had_kyc_contact", "is_existing_user"), platform_after=1),
+            "baseline": M.Spec(("ces_score", "had_kyc_contact")),
+            "A": M.Spec(("ces_score", "had_kyc_contact", "is_existing_user")),
             "B": M.Spec(
                 ("ces_score", "had_kyc_contact", "is_existing_user"),
                 products=(("had_kyc_contact", "is_existing_user"),),
-                platform_after=1,
             ),
-            "direct": M.Spec(("ces_score", "had_kyc_contact", "is_existing_user", "pre_verif_txn_count"), platform_after=2),
-            "total": M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"), platform_after=1),
+            "direct": M.Spec(("ces_score", "had_kyc_contact", "is_existing_user", "pre_verif_txn_count")),
+            "total": M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count")),
         }
         return self._fit("count", self._count_sample, "followon_count_w", specs[name], "count")
 
@@ -356,7 +354,7 @@ class Study:
 
     def followon_value_effects(self) -> DataFrame:
         sample = self.model_sample.filter(F.col("followon_value") > 0)
-        fit, _, _ = self._fit("value", sample, "followon_value_w", M.Spec(("ces_score", "had_kyc_contact"), platform_after=1), "gamma")
+        fit, _ = self._fit("value", sample, "followon_value_w", M.Spec(("ces_score", "had_kyc_contact")), "gamma")
         return M.coefficient_table(self.spark, [("followon_value", fit)])
 
     def score_contact_interaction(self) -> DataFrame:
@@ -386,7 +384,7 @@ class Study:
         )
 
     def _link_fit(self):
-        spec = M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"), platform_after=1)
+        spec = M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"))
         return self._fit("link", self._count_sample, "ces_score", spec, "ols")
 
     def followon_value_bootstrap_ci(self) -> DataFrame:
@@ -422,8 +420,7 @@ class Study:
         return self.spark.createDataFrame(rows, "model string, family string, alpha double, n bigint")
 
     def followon_design_table(self) -> DataFrame:
-        _, design_df, terms = self.count_fit("followon_count")
-        return M.long_design(design_df, terms)
+        return M.long_design(self.count_fit("followon_count")[1])
 
     def _conversion(self):
         spec = M.Spec(("had_kyc_contact", "is_existing_user", "pre_verif_txn_count"))
@@ -433,11 +430,11 @@ class Study:
         return M.coefficient_table(self.spark, [("conversion", self._conversion()[0])])
 
     def conversion_scores(self) -> DataFrame:
-        fit, design_df, _ = self._conversion()
-        return M.probabilities(design_df, fit)
+        fit, model = self._conversion()
+        return M.probabilities(model, fit)
 
     def conversion_fit_metrics(self) -> DataFrame:
-        fit, design_df, _ = self._conversion()
+        fit, _ = self._conversion()
         scores = self.conversion_scores()
         agg = scores.agg(F.count(F.lit(1)).alias("n"), F.sum("converted").alias("k")).first()
         n, k = int(agg["n"]), int(agg["k"] or 0)

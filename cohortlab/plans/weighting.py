@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
@@ -30,14 +31,6 @@ def respondent_outcomes(exposure: DataFrame, movements: DataFrame, cfg: StudyCon
     return profile_rollup(C.cohort_extract(exposure, prior, later))
 
 
-def odds(fit: glm.Fit) -> Column:
-    """p / (1 - p) of a logistic fit."""
-    eta = F.lit(0.0)
-    for term, coef in zip(fit.terms, fit.coef, strict=True):
-        eta += F.lit(float(coef)) * F.col(f"`{term}`")
-    return F.exp(eta)
-
-
 def propensity_weighted_effect(exposure: DataFrame, movements: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Per outcome and covariate, the mean of the contacted and that of the controls before and after weighting.
 
@@ -48,20 +41,24 @@ def propensity_weighted_effect(exposure: DataFrame, movements: DataFrame, cfg: S
     """
     people = persist(respondent_outcomes(with_both_arms(exposure, "had_kyc_contact", "platform"), movements, cfg))
     try:
-        design, terms = M.design(people, "had_kyc_contact", M.Spec(COVARIATES))
-        fit = glm.fit(design, "y", terms, "logit", cfg.local_design_rows)
-        rows = design.join(people.select("profile_id", *OUTCOMES), "profile_id")
-        measures = [*OUTCOMES, *terms[1:]]
+        model = M.design(people, "had_kyc_contact", M.Spec(COVARIATES))
+        fit = model.fit("logit", cfg.local_design_rows)
+        rows = glm.with_predictor(model.table, fit, model.levels).join(people.select("profile_id", *OUTCOMES), "profile_id")
+        measures = [*OUTCOMES, *model.terms[1:]]
+        # Sums per platform give the counts of its own term and add up to the means of the others.
         contacted, control = F.col("y") == 1, F.col("y") == 0
-        means = [
-            F.array(F.avg(F.when(contacted, v)), F.avg(F.when(control, v)), F.sum(F.when(control, v * odds(fit))))
-            for v in (F.col(f"`{m}`").cast("double") for m in measures)
+        sums = [
+            F.array(F.sum(F.when(contacted, v)), F.sum(F.when(control, v)), F.sum(F.when(control, v * F.exp("_eta"))))
+            for v in (F.lit(1.0), *(F.col(f"`{m}`").cast("double") for m in measures))
         ]
-        n1, n0, weight, *found = rows.agg(F.count_if(contacted), F.count_if(control), F.sum(F.when(control, odds(fit))), *means).first()
+        found = {level: np.array(values, dtype=float) for level, *values in rows.groupBy("platform").agg(*sums).collect()}
     finally:
         people.unpersist()
+    sizes, *totals = sum(found.values())
+    totals += [found[level][0] for level in model.levels.values]
+    rows = [(m, int(sizes[0]), int(sizes[1]), *(t / sizes).tolist()) for m, t in zip([*measures, *model.levels.terms], totals, strict=True)]
     return exposure.sparkSession.createDataFrame(
-        [(m, n1, n0, a, b, c / weight, a - c / weight) for m, (a, b, c) in zip(measures, found, strict=True)],
+        [(*r, r[3] - r[5]) for r in rows],
         "measure string, n_contacted bigint, n_control bigint, contacted_mean double, control_mean double, "
         "weighted_control_mean double, effect double",
     )

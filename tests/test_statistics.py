@@ -317,3 +317,34 @@ def test_independence_of_any_table(spark):
     one_outcome = independence_tests(df.where("converted = 1"), ["platform"], "converted").collect()
     assert {(r.converted, r.expected, r.dof, r.p_value) for r in one_outcome if r.level == "web"} == {(1, 20.0, 0, 1.0), (0, 0.0, 0, 1.0)}
     assert independence_tests(df.limit(0), ["platform"], "converted").count() == 0
+
+
+@pytest.mark.parametrize("family", ["negbin", "poisson", "gamma", "logit", "ols"])
+@pytest.mark.parametrize("local_rows", [200_000, 1])
+def test_a_category_equals_a_column_per_level(spark, family, local_rows):
+    rng = np.random.default_rng(12)
+    level, x = rng.integers(0, 5, 500), rng.normal(size=500).round(1)
+    mean = np.exp(0.5 + 0.3 * x + 0.2 * level)
+    y = {"logit": rng.random(500) < mean / (1 + mean), "gamma": rng.gamma(2, mean / 2), "ols": mean + x}.get(family)
+    y = (rng.negative_binomial(2, 2 / (2 + mean)) if y is None else y).astype(float)
+    names = [f"p[T.{v}]" for v in "bcde"]
+    rows = [(float(a), 1.0, float(b), "abcde"[k], *(float(k == i) for i in range(1, 5))) for a, b, k in zip(y, x, level)]
+    df = spark.createDataFrame(rows, "y double, Intercept double, x double, p string, " + ", ".join(f"`{n}` double" for n in names))
+    columns = glm.fit(df, "y", ["Intercept", "x", *names], family)
+    category = glm.fit(df, "y", ["Intercept", "x"], family, local_rows, levels=glm.Levels("p", tuple("bcde")))
+    assert category.terms == columns.terms
+    assert category.coef == pytest.approx(columns.coef, rel=1e-5, abs=1e-7)
+    assert category.std_err == pytest.approx(columns.std_err, rel=1e-5)
+    assert category.p_values == pytest.approx(columns.p_values, rel=1e-3, abs=1e-9)
+
+
+def test_five_thousand_levels(spark):
+    """Made-up platforms, each with counts of its own mean; the terms are the logs of the ratios of means."""
+    from cohortlab.plans.models import Spec, design
+
+    rows = spark.range(40_000).selectExpr("id as profile_id", "concat('p', lpad(id % 5000, 4, '0')) as platform", "id % 5000 % 7 + 1 + id div 20000 as n")
+    model = design(rows, "n", Spec(()))
+    fit = model.fit("poisson", 200_000)
+    assert len(fit.terms) == 5000
+    assert fit.get("platform[T.p0006]")[0] == pytest.approx(math.log(7.5 / 1.5), rel=1e-6)
+    assert fit.get("platform[T.p4998]")[0] == pytest.approx(0, abs=1e-6)
