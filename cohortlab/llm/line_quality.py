@@ -137,7 +137,8 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rounds: in
     """Gradient ascent (Adam steps) on the mean log-likelihood per line of fully labelled texts."""
     mean, scale = features.mean(axis=0), features.std(axis=0)
     mean[0], scale[scale < 1e-9] = 0.0, 1.0
-    x = (features - mean) / scale
+    x = features - mean
+    x /= scale
     counts = np.diff(bounds)
     y = np.repeat(labels, counts).astype(float)
     share = np.repeat(1 / np.maximum(1, counts), counts) / max(1, (counts > 0).sum())
@@ -185,7 +186,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS
         return LineModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), weights, np.zeros(2))
     tables = [np.frombuffer(r.features, dtype=np.float32).reshape(-1, N_FEATURES) for r in rows]
     bounds = np.cumsum([0, *(len(t) for t in tables)])
-    return fit(np.concatenate(tables).astype(float), bounds, np.array([r.quality for r in rows]))
+    return fit(np.concatenate(tables, dtype=float), bounds, np.array([r.quality for r in rows]))
 
 
 def _score(batch: pa.RecordBatch, model: LineModel) -> np.ndarray:
