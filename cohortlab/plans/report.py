@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -71,7 +72,15 @@ REPORT_TABLES = (
     "conversion_scores",
     "conversion_fit_metrics",
     "control_seed_sensitivity",
+    "contact_rate_monitor",
+    "first_transfer_curve",
+    "comment_terms_by_band",
+    "conversion_factor_tests",
+    "followon_value_bootstrap_ci",
+    "propensity_weighted_effect",
 )
+# The first of them, which the others start from, are written one after another; then so many at a time.
+SHARED, AT_ONCE = REPORT_TABLES.index("profile_rollup") + 1, 4
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -92,17 +101,20 @@ def study_report(study: Study, out_dir: str | None = None) -> DataFrame:
     """Build and write every table; returns one row per table with its status, row count and path.
 
     A model without estimates on the data (perfect separation, a constant column) is recorded with
-    its reason instead of stopping the run.
+    its reason instead of stopping the run. Tables that don't build on each other are written side by side.
     """
     out_dir = out_dir or study.path("report")
-    rows = []
-    for name in REPORT_TABLES:
+
+    def build(name: str) -> tuple:
         target = os.path.join(out_dir, name)
         try:
             _table(study, name).write.mode("overwrite").parquet(target)
         except FitError as exc:
-            rows.append((name, f"no estimates: {exc}", None, None))
-            continue
-        written = study.spark.read.parquet(target).count()
-        rows.append((name, "written", written, target))
+            return name, f"no estimates: {exc}", None, None
+        return name, "written", study.spark.read.parquet(target).count(), target
+
+    rows = [build(name) for name in REPORT_TABLES[:SHARED]]
+    _ = study.time_to_second_transfer, study.model_sample
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        rows += pool.map(build, REPORT_TABLES[SHARED:])
     return study.spark.createDataFrame(rows, REPORT_SCHEMA)
