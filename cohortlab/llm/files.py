@@ -7,6 +7,7 @@ names that a finished task returned are used, so a lost and repeated task does n
 from __future__ import annotations
 
 import io
+import json
 import re
 import uuid
 
@@ -43,3 +44,21 @@ def read_array(uri: str) -> np.ndarray:
         return np.load(path, mmap_mode="r", allow_pickle=False) if store.get_file_info(path).size else np.zeros(0)
     with store.open_input_stream(path, compression=None) as source:
         return np.load(io.BytesIO(source.read()), allow_pickle=False)
+
+
+def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
+    """Several arrays in one file: their types and lengths as JSON, then the values, each at a multiple of 8 bytes."""
+    layout = json.dumps([[a.dtype.str, len(a)] for a in arrays]).encode()
+    pieces = [np.array([len(layout)]), np.frombuffer(layout, dtype=np.uint8), *map(np.ascontiguousarray, arrays)]
+    return write_array(folder, np.concatenate([np.pad(p.view(np.uint8), (0, -p.nbytes % 8)) for p in pieces]))
+
+
+def read_arrays(uri: str) -> list[np.ndarray]:
+    data = read_array(uri)
+    size = int(data[:8].view(np.int64)[0])
+    at, out = 8 + size + -size % 8, []
+    for kind, length in json.loads(data[8 : 8 + size].tobytes()):
+        end = at + length * np.dtype(kind).itemsize
+        out.append(data[at:end].view(kind))
+        at = end + (at - end) % 8
+    return out
