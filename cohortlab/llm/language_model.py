@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,10 @@ SPLIT_BYTES = 16
 DISCOUNT = 0.5
 #: Bits of the Elias-Fano upper part between two entries of its directory.
 BLOCK_BITS = 128
-ONES = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
 #: Place of the k-th set bit of a byte, lowest bit first.
 PLACE_OF = np.array([[([j for j in range(8) if i >> j & 1] + [8] * 8)[k] for k in range(8)] for i in range(256)], dtype=np.uint8)
+#: 64-bit words whose bytes are all 1, and all 128.
+EACH_BYTE, TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 #: A file of the first level, with the words that occur often: their places in it and counts.
 WORD_FILE = pa.schema(
     {
@@ -77,21 +79,31 @@ class RisingSequence:
         bits = np.zeros(-(-size // BLOCK_BITS) * BLOCK_BITS, dtype=np.uint8)
         bits[place] = 1
         ones = np.cumsum(bits.reshape(-1, BLOCK_BITS).sum(axis=1, dtype=np.int64))
-        return RisingSequence(shift, low, np.packbits(bits, bitorder="little"), np.concatenate([[0], ones]))
+        return RisingSequence(shift, low, np.packbits(bits, bitorder="little").view("<u8"), np.concatenate([[0], ones]))
+
+    @cached_property
+    def zeros(self) -> np.ndarray:
+        """Unset bits before each block, as ``ones`` has the set ones."""
+        return np.arange(len(self.ones)) * BLOCK_BITS - self.ones
 
     def _select(self, k: np.ndarray, bit: int) -> np.ndarray:
         """Bit position of the k-th (from 0) set or unset bit of the upper part."""
-        before = self.ones if bit else np.arange(len(self.ones)) * BLOCK_BITS - self.ones
+        before = self.ones if bit else self.zeros
         block = np.searchsorted(before, k, side="right") - 1
-        width = BLOCK_BITS // 8
-        taken = self.high[block[:, None] * width + np.arange(width)]
-        taken = taken if bit else ~taken
-        ends = np.cumsum(ONES[taken], axis=1, dtype=np.int64)
-        left = k - before[block]
-        byte = (ends <= left[:, None]).sum(axis=1)
-        row = np.arange(len(k))
-        left = left - ends[row, byte] + ONES[taken[row, byte]]
-        return block * BLOCK_BITS + byte * 8 + PLACE_OF[taken[row, byte], left]
+        left, word = k - before[block], block * (BLOCK_BITS // 64)
+        flip = np.uint64(0 if bit else 2**64 - 1)
+        inside = np.bitwise_count(self.high[word] ^ flip)
+        second = left >= inside
+        left, word = (left - second * inside).astype(np.uint64), word + second
+        bits = self.high[word] ^ flip
+        # Set bits up to the end of each byte, side by side in one number.
+        ends = bits - (bits >> np.uint64(1) & np.uint64(0x5555555555555555))
+        pairs = np.uint64(0x3333333333333333)
+        ends = (ends & pairs) + (ends >> np.uint64(2) & pairs)
+        ends = (ends + (ends >> np.uint64(4)) & np.uint64(0x0F0F0F0F0F0F0F0F)) * EACH_BYTE
+        shift = np.bitwise_count(((left * EACH_BYTE | TOP_BITS) - ends) & TOP_BITS).astype(np.uint64) * np.uint64(8)
+        left -= (ends << np.uint64(8)) >> shift & np.uint64(255)
+        return word * 64 + shift.astype(np.int64) + PLACE_OF[bits >> shift & np.uint64(255), left]
 
     def at(self, i: np.ndarray) -> np.ndarray:
         """Values at the given places."""
@@ -99,7 +111,7 @@ class RisingSequence:
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """Place of the first element that is at least each value; the length where there is none."""
-        top, high = len(self.high) * 8 - int(self.ones[-1]), values >> self.shift
+        top, high = len(self.high) * 64 - int(self.ones[-1]), values >> self.shift
         low = values & ((1 << self.shift) - 1)
         inside = np.minimum(high, top - 1)
         end = np.where(high < top, self._select(inside, 0) - inside, len(self.low))
