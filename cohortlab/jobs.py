@@ -302,3 +302,19 @@ def followon_value_bootstrap_ci(spark: SparkSession, source_dir: str) -> DataFra
 def conversion_factor_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chi-square tests of conversion against platform, score, tenure and month, with the counts of every cell."""
     return _study(spark, source_dir).conversion_factor_tests()
+
+def onboarding_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes from the first verification attempt to the next transfer, with their profiles and median days."""
+    return _study(spark, source_dir).onboarding_paths()
+
+def transfer_event_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers per respondent in each week before and after the verification, per contact arm and tenure."""
+    return _study(spark, source_dir).transfer_event_study()
+
+def contact_topic_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effort score and conversion per topic of the verification chats, against respondents without a chat."""
+    return _study(spark, source_dir).contact_topic_outcomes()
+
+def conversion_by_survey_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion rate per survey month and contact arm, with the gap between the arms."""
+    return _study(spark, source_dir).conversion_by_survey_month()

@@ -118,14 +118,13 @@ def verification_anchor(responses: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def anchored_exposure(responses: DataFrame, attempts: DataFrame, cases: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Anchor each respondent and count exposure contacts in ``[anchor, survey)``.
+def exposure_contacts(anchored: DataFrame, cases: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The exposure contacts of anchored respondents in ``[anchor, survey)``, a row per case.
 
     Contacts match when the stored text id equals the profile id written as plain digits, so
     padded or zero-led ids do not match here.
     """
-    anchored = responses.join(verification_anchor(responses, attempts), "profile_id")
-    kyc = contact_cases(cases, cfg).select("profile_text", "created_ts").alias("c")
+    kyc = contact_cases(cases, cfg).drop("profile_id").alias("c")
     e = anchored.select("profile_id", "verification_start_ts", "survey_ts").alias("e")
     window = e.join(
         kyc,
@@ -133,10 +132,16 @@ def anchored_exposure(responses: DataFrame, attempts: DataFrame, cases: DataFram
         & (F.col("c.created_ts") >= F.col("e.verification_start_ts"))
         & (F.col("c.created_ts") < F.col("e.survey_ts")),
     )
-    contacts = window.groupBy(F.col("e.profile_id").alias("profile_id")).agg(
+    return window.select("e.profile_id", "c.created_ts", "c.tier_three", "c.contains_virtual_agent")
+
+
+def anchored_exposure(responses: DataFrame, attempts: DataFrame, cases: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Anchor each respondent and count exposure contacts in ``[anchor, survey)``."""
+    anchored = responses.join(verification_anchor(responses, attempts), "profile_id")
+    contacts = exposure_contacts(anchored, cases, cfg).groupBy("profile_id").agg(
         F.count(F.lit(1)).alias("kyc_contact_count"),
-        F.min("c.created_ts").alias("first_kyc_contact_ts"),
-        F.max("c.created_ts").alias("last_kyc_contact_ts"),
+        F.min("created_ts").alias("first_kyc_contact_ts"),
+        F.max("created_ts").alias("last_kyc_contact_ts"),
     )
     out = anchored.join(contacts, "profile_id", "left")
     count = F.coalesce(F.col("kyc_contact_count"), F.lit(0)).cast("bigint")

@@ -78,6 +78,10 @@ REPORT_TABLES = (
     "conversion_factor_tests",
     "followon_value_bootstrap_ci",
     "propensity_weighted_effect",
+    "onboarding_paths",
+    "transfer_event_study",
+    "contact_topic_outcomes",
+    "conversion_by_survey_month",
 )
 # The first of them, which the others start from, are written one after another; then so many at a time.
 SHARED, AT_ONCE = REPORT_TABLES.index("profile_rollup") + 1, 4

@@ -430,6 +430,67 @@ SELECT term, low_comments, high_comments, low_comments / low AS low_share, high_
        low_comments / low - high_comments / high AS share_gap
 FROM used, totals"""
 
+ONBOARDING_PATHS_SQL = STUDY_CTES + """, events AS (
+    SELECT profile_id, created_ts AS happened, 1 AS step FROM verification_attempts WHERE profile_id IS NOT NULL AND created_ts IS NOT NULL
+    UNION SELECT profile_id, survey_ts, 2 FROM responses
+    UNION SELECT profile_id, created_ts, 3 FROM kyc WHERE profile_text = CAST(profile_id AS VARCHAR)
+    UNION SELECT profile_id, created_ts, 4 FROM valid WHERE profile_id IS NOT NULL
+), begun AS (
+    SELECT profile_id, min(happened) AS started FROM events WHERE step = 1 GROUP BY profile_id
+), ended AS (
+    SELECT profile_id, min(happened) AS sent FROM events JOIN begun USING (profile_id) WHERE step = 4 AND happened >= started GROUP BY profile_id
+), steps AS (
+    SELECT *, lag(step) OVER (PARTITION BY profile_id ORDER BY happened, step) AS earlier
+    FROM events JOIN begun USING (profile_id) LEFT JOIN ended USING (profile_id)
+    WHERE happened >= started AND happened <= coalesce(sent, happened)
+), routes AS (
+    SELECT profile_id, string_agg(substr('VSCT', step, 1), '' ORDER BY happened, step) AS path,
+           any_value((epoch_us(sent) - epoch_us(started)) / 86400000000.0) AS days
+    FROM steps WHERE earlier IS DISTINCT FROM step GROUP BY profile_id
+)
+SELECT path, count(*) AS profiles, CAST(path LIKE '%T' AS INTEGER) AS transferred, median(days) AS median_days
+FROM routes GROUP BY path"""
+
+TRANSFER_EVENT_STUDY_SQL = STUDY_CTES + """, people AS (
+    SELECT profile_id, had_kyc_contact, verification_start_ts AS started,
+           CAST(EXISTS (SELECT 1 FROM valid v WHERE v.profile_id = a.profile_id AND v.created_ts < a.verification_start_ts) AS INTEGER) AS is_existing_user
+    FROM anchored a
+), weeks AS (
+    SELECT p.*, CAST(w AS INTEGER) AS week, started + to_days(CAST(7 * w AS INTEGER)) AS begins, started + to_days(CAST(7 * w + 7 AS INTEGER)) AS ends
+    FROM people p, range(-80, 80) r(w)
+), seen AS (
+    SELECT * FROM weeks WHERE begins >= (SELECT min(created_ts) FROM money_movements) AND ends <= (SELECT max(created_ts) FROM money_movements)
+), transfers AS (
+    SELECT profile_id, min(created_ts) AS at FROM valid WHERE transfer_id IS NOT NULL GROUP BY profile_id, transfer_id
+), sent AS (
+    SELECT s.profile_id, s.week, count(*) AS n FROM seen s JOIN transfers t ON t.profile_id = s.profile_id AND t.at >= s.begins AND t.at < s.ends
+    GROUP BY ALL
+)
+SELECT had_kyc_contact, is_existing_user, week, count(*) AS observed, count(n) AS active, CAST(coalesce(sum(n), 0) AS BIGINT) AS transfers,
+       coalesce(sum(n), 0) / count(*) AS transfers_per_profile
+FROM seen LEFT JOIN sent USING (profile_id, week) GROUP BY ALL"""
+
+CONTACT_TOPIC_OUTCOMES_SQL = STUDY_CTES + """, outcomes AS (
+    SELECT *, CAST(EXISTS (SELECT 1 FROM valid v WHERE v.profile_id = a.profile_id AND CAST(v.created_ts AS DATE) >= a.survey_date) AS INTEGER) AS sent
+    FROM anchored a
+), chats AS (
+    SELECT o.profile_id, o.ces_score, o.sent, k.tier_three, k.contains_virtual_agent, count(*) AS n
+    FROM outcomes o JOIN kyc k ON k.profile_text = CAST(o.profile_id AS VARCHAR)
+     AND k.created_ts >= o.verification_start_ts AND k.created_ts < o.survey_ts
+    GROUP BY ALL
+), usual AS (
+    SELECT avg(ces_score) AS score, avg(sent) AS rate FROM outcomes WHERE had_kyc_contact = 0
+)
+SELECT tier_three, contains_virtual_agent, CAST(sum(n) AS BIGINT) AS contacts, count(*) AS respondents,
+       avg(ces_score) AS mean_score, avg(sent) AS rate,
+       avg(ces_score) - (SELECT score FROM usual) AS score_gap, avg(sent) - (SELECT rate FROM usual) AS rate_gap
+FROM chats GROUP BY tier_three, contains_virtual_agent"""
+
+CONVERSION_BY_SURVEY_MONTH_SQL = STUDY_CTES + """
+SELECT survey_month, had_kyc_contact, count(*) AS n, avg(converted) AS rate,
+       max(avg(converted)) FILTER (had_kyc_contact = 1) OVER month - max(avg(converted)) FILTER (had_kyc_contact = 0) OVER month AS rate_gap
+FROM rollup GROUP BY survey_month, had_kyc_contact WINDOW month AS (PARTITION BY survey_month)"""
+
 # Report name -> DuckDB SQL that states its result, for the reports whose result SQL can state exactly.
 ORACLE_SQL: dict[str, str] = {
     "survey_responses": SURVEY_RESPONSES_SQL,
@@ -473,4 +534,8 @@ ORACLE_SQL: dict[str, str] = {
     "contact_rate_monitor": CONTACT_RATE_MONITOR_SQL,
     "first_transfer_curve": FIRST_TRANSFER_CURVE_SQL,
     "comment_terms_by_band": COMMENT_TERMS_BY_BAND_SQL,
+    "onboarding_paths": ONBOARDING_PATHS_SQL,
+    "transfer_event_study": TRANSFER_EVENT_STUDY_SQL,
+    "contact_topic_outcomes": CONTACT_TOPIC_OUTCOMES_SQL,
+    "conversion_by_survey_month": CONVERSION_BY_SURVEY_MONTH_SQL,
 }

@@ -25,6 +25,7 @@ from cohortlab.operators.inference import (
     mann_whitney,
 )
 from cohortlab.plans import cohort as C
+from cohortlab.plans import journeys
 from cohortlab.plans import models as M
 from cohortlab.plans import monitor
 from cohortlab.plans import population as P
@@ -210,6 +211,26 @@ class Study:
     def comment_terms_by_band(self) -> DataFrame:
         return monitor.comment_terms_by_band(self.survey_responses, self.cfg.high_band_min)
 
+    # Journeys ------------------------------------------------------------------------------
+
+    @cached_property
+    def profile_routes(self) -> DataFrame:
+        s = self.sources
+        return persist(journeys.profile_routes(s.verification_attempts, self.survey_responses, s.support_cases, s.money_movements, self.cfg))
+
+    def onboarding_paths(self) -> DataFrame:
+        return journeys.onboarding_paths(self.profile_routes)
+
+    def transfer_event_study(self) -> DataFrame:
+        exposure = self.anchored_exposure
+        return journeys.transfer_event_study(exposure, self.sources.money_movements, self.cfg, exposure.count())
+
+    def contact_topic_outcomes(self) -> DataFrame:
+        return journeys.contact_topic_outcomes(self.anchored_exposure, self.sources.support_cases, self.sources.money_movements, self.cfg)
+
+    def conversion_by_survey_month(self) -> DataFrame:
+        return S.conversion_by_survey_month(self.profile_rollup)
+
     # Repeat activity -----------------------------------------------------------------------
 
     @cached_property

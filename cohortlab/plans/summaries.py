@@ -74,6 +74,14 @@ def survey_month_summary(rollup: DataFrame) -> DataFrame:
     )
 
 
+def conversion_by_survey_month(rollup: DataFrame) -> DataFrame:
+    """Conversion rate per survey month and contact arm, with the month's gap between the arms (null with one arm)."""
+    rates = survey_month_summary(rollup)
+    arms = [F.max(F.when(F.col("had_kyc_contact") == arm, F.col("rate"))) for arm in (1, 0)]
+    gaps = rates.groupBy("survey_month").agg((arms[0] - arms[1]).alias("rate_gap"))
+    return rates.join(gaps, "survey_month").select("survey_month", "had_kyc_contact", F.col("profiles").alias("n"), "rate", "rate_gap")
+
+
 def cohort_overview(rollup: DataFrame) -> DataFrame:
     """Headline counts as long rows (measure, level, value), in one pass over the rollup."""
     arm = F.col("had_kyc_contact").cast("string")
