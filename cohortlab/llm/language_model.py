@@ -36,7 +36,9 @@ from cohortlab.session import new_run_dir
 #: Hash of the token that ends every text and stands before its first word.
 END = np.uint64(2)
 #: Text bytes per part of the model, and per batch of counts.
-SHARD_BYTES, BATCH_BYTES = 1 << 24, 1 << 23
+SHARD_BYTES, BATCH_BYTES = 10 << 20, 6 << 20
+#: Text bytes scored at once.
+SCORED_BYTES = 3 << 20
 #: A word that occurs more often than once in so many bytes of a part gets parts of its own.
 SPLIT_BYTES = 16
 #: What is taken off every count and given to unseen followers.
@@ -377,7 +379,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         for table, bounds in whole_groups(batches, ["part"]):
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 part = table["part"][a].as_py()
-                levels = build_part(model, part, *unpacked(table, a, b, ("<i8", "<i8", "<u4")))
+                levels = build_part(model, part, list(unpacked(table, a, b, ("<i8", "<i8", "<u4"))))
                 file = write_arrays(folder, [x for level in levels for x in level.arrays()])
                 yield pa.RecordBatch.from_pylist([{"part": part, "file": file, "pairs": len(levels[0].steps)}])
 
@@ -389,11 +391,22 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     return replace(model, parts={r.part: r.file for r in built})
 
 
-def build_part(model: LanguageModel, part: int, numbers: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[Level, Level]:
-    """Both levels of a part from its triples: each pair's number, the word after it and how often, in any order."""
-    pairs, pair = np.unique(numbers, return_inverse=True)
-    triples, triple = np.unique(pair * model.width + after, return_inverse=True)
-    times = np.bincount(triple, counts)
+def build_part(model: LanguageModel, part: int, columns: list[np.ndarray]) -> tuple[Level, Level]:
+    """Both levels of a part from its triples: each pair's number, the word after it and how often, in any order.
+
+    ``columns`` is emptied on the way, so that its memory is free for what follows.
+    """
+    counts, after = columns.pop(), columns.pop()
+    pairs, keys = np.unique(columns.pop(), return_inverse=True)
+    keys *= model.width
+    keys += after
+    del after
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    del order
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    triples, times = keys[starts], np.add.reduceat(counts, starts, dtype=np.int64)
+    del keys, counts, starts
     context, word = np.divmod(triples, model.width)
     pair_times, node = np.bincount(context, times), pairs // model.width
     if part < len(model.words):
@@ -419,7 +432,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = OpenModel(model)
-        for batch in chunks(batches, limit=BATCH_BYTES // 2):
+        for batch in chunks(batches, limit=SCORED_BYTES):
             grams, bounds = Grams.of(batch.column("text"))
             counts, alone, likely = opened.likely(grams, bounds)
             starts = bounds[:-1]
