@@ -318,3 +318,7 @@ def contact_topic_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def conversion_by_survey_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversion rate per survey month and contact arm, with the gap between the arms."""
     return _study(spark, source_dir).conversion_by_survey_month()
+
+def shareable_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The extract without ids and comments, so that others can rerun the analyses; also written as CSV."""
+    return _study(spark, source_dir).shareable_extract

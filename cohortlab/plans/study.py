@@ -33,7 +33,8 @@ from cohortlab.plans import repeats as R
 from cohortlab.plans import summaries as S
 from cohortlab.plans.outcomes import profile_rollup
 from cohortlab.plans.weighting import propensity_weighted_effect
-from cohortlab.session import new_run_dir, persist
+from cohortlab.plans.sharing import shareable_extract
+from cohortlab.session import new_run_dir, persist, written
 from cohortlab.sources.csv import export_csv
 from cohortlab.sources.tables import Sources, sources_state
 
@@ -136,6 +137,13 @@ class Study:
         export_csv(C.sort_extract(self.cohort_extract), target)
         return target
 
+    @cached_property
+    def shareable_extract(self) -> DataFrame:
+        """The copy for others, also exported as CSV with a header."""
+        copy = written(shareable_extract(self.cohort_extract))
+        export_csv(copy.orderBy("profile_key", "transfer_no"), self.path("shareable_extract.csv"))
+        return copy
+
     # Outcomes ------------------------------------------------------------------------------
 
     @cached_property
