@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The rows of one key meet their partner in so many tasks.
+SLICES = 16
+
 
 def bounded_broadcast(df: DataFrame, known_rows: int | None, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count, or a proven upper bound of it, is within ``max_rows``.
@@ -19,6 +22,17 @@ def bounded_broadcast(df: DataFrame, known_rows: int | None, max_rows: int) -> D
     return df
 
 
+def sliced_join(rows: DataFrame, single: DataFrame, key: str, by: str, slices: int = SLICES) -> DataFrame:
+    """``rows`` joined with ``single``, a table of one row per ``key``, where one key may hold a large share of ``rows``.
+
+    The rows of a key are dealt to ``slices`` tasks by a hash of ``by``, and ``single`` is repeated for each slice.
+    It is never broadcast: Spark takes its size for that before it was repeated.
+    """
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(by), F.lit(slices)).cast("int"))
+    repeated = single.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return dealt.join(repeated.hint("merge"), [key, "_slice"]).drop("_slice")
+
+
 def attach_first_known(
     df: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str], defaults: Mapping[str, object]
 ) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.columns import MICROS_PER_DAY, days_between_ts, flag
-from cohortlab.operators.joins import bounded_broadcast
+from cohortlab.operators.joins import bounded_broadcast, sliced_join
 from cohortlab.operators.quantiles import group_quantiles
 from cohortlab.plans.cohort import contact_cases, exposure_contacts, valid_movements
 
 #: Letters of a route: verification attempt, survey response, support chat, transfer. At equal times they come in this order.
 STEPS = "VSCT"
-#: A profile's movements meet its first attempt in so many tasks.
-SLICES = 16
 
 
 def profile_routes(attempts: DataFrame, responses: DataFrame, cases: DataFrame, movements: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -26,10 +24,8 @@ def profile_routes(attempts: DataFrame, responses: DataFrame, cases: DataFrame,
     tried = attempts.select("profile_id", F.col("created_ts").alias("at")).dropna()
     started = tried.groupBy("profile_id").agg(F.min("at").alias("started"))
 
-    in_slices = started.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    sent = valid_movements(movements).select("profile_id", "created_ts", F.pmod(F.xxhash64("created_ts"), F.lit(SLICES)).cast("int").alias("slice"))
-    sent = sent.join(in_slices, ["profile_id", "slice"]).where("created_ts >= started")
-    sent = sent.groupBy("profile_id", "slice").agg(F.min("created_ts").alias("at")).groupBy("profile_id").agg(F.min("at").alias("sent"))
+    sent = sliced_join(valid_movements(movements).select("profile_id", "created_ts"), started, "profile_id", "created_ts")
+    sent = sent.where("created_ts >= started").groupBy("profile_id").agg(F.min("created_ts").alias("sent"))
 
     chats = contact_cases(cases, cfg).where(F.col("profile_text") == F.col("profile_id").cast("string"))
     kinds = (tried, responses.select("profile_id", F.col("survey_ts").alias("at")), chats.select("profile_id", F.col("created_ts").alias("at")))

@@ -1,4 +1,4 @@
-from cohortlab.operators.joins import attach_first_known
+from cohortlab.operators.joins import attach_first_known, sliced_join
 
 
 def test_first_known_attribute_or_default(spark):
@@ -10,3 +10,12 @@ def test_first_known_attribute_or_default(spark):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [
         (1, "a", "ios", 7), (1, "a", "ios", 7), (2, "b", "unknown", 4), (3, "c", "unknown", 0), (None, "d", "unknown", 0),
     ]
+
+
+def test_sliced_join_never_broadcasts_the_repeated_side(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 3 as k", "id as v")
+    single = spark.createDataFrame([(0, "a"), (1, "b"), (None, "c")], "k long, name string")
+    joined = sliced_join(rows, single, "k", "v")
+    assert sorted(map(tuple, joined.collect())) == sorted((v % 3, v, "ab"[v % 3]) for v in range(100) if v % 3 < 2)
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
