@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.config import StudyConfig
 from cohortlab.functions.columns import flag, valid_movement
-from cohortlab.operators.joins import bounded_broadcast
+from cohortlab.operators.joins import sliced_join
 from cohortlab.operators.ranking import first_per_key, md5_order_key, smallest_by_hash
 
 RESPONSE_COLUMNS = ["profile_id", "user_id", "ces_score", "ces_comment", "survey_ts", "survey_date", "platform"]
@@ -178,20 +178,25 @@ def valid_movements(movements: DataFrame) -> DataFrame:
     return movements.filter(valid_movement(F.col("is_successful"), F.col("aggregation_type")))
 
 
+def _with_profile(rows: DataFrame, cohort: DataFrame, column: str, cfg: StudyConfig, cohort_rows: int | None) -> DataFrame:
+    """``rows`` of cohort profiles with the profile's ``column``.
+
+    The cohort side is broadcast only when its row count is known to be within ``cfg.broadcast_rows``; otherwise
+    both sides are shuffled, the rows of one profile to several tasks.
+    """
+    profiles = cohort.select("profile_id", column)
+    if cohort_rows is not None and cohort_rows <= cfg.broadcast_rows:
+        return rows.join(F.broadcast(profiles), "profile_id")
+    return sliced_join(rows, profiles, "profile_id", "created_ts")
+
+
 def prior_activity(cohort: DataFrame, movements: DataFrame, cfg: StudyConfig, cohort_rows: int | None = None) -> DataFrame:
     """Valid movement rows of each cohort profile strictly before its anchor, and the existing-user flag.
 
-    Rows are counted, not transfers. The cohort side is broadcast only when its row count is
-    known to be within ``cfg.broadcast_rows``; otherwise the join shuffles on profile and adaptive
-    execution splits the partition of a heavy profile.
+    Rows are counted, not transfers.
     """
-    mv = valid_movements(movements).filter(F.col("profile_id").isNotNull()).select("profile_id", "created_ts").alias("m")
-    co = bounded_broadcast(cohort.select("profile_id", "verification_start_ts"), cohort_rows, cfg.broadcast_rows).alias("co")
-    counts = (
-        mv.join(co, (F.col("m.profile_id") == F.col("co.profile_id")) & (F.col("m.created_ts") < F.col("co.verification_start_ts")))
-        .groupBy(F.col("co.profile_id").alias("profile_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    mv = _with_profile(valid_movements(movements).select("profile_id", "created_ts"), cohort, "verification_start_ts", cfg, cohort_rows)
+    counts = mv.where("created_ts < verification_start_ts").groupBy("profile_id").agg(F.count(F.lit(1)).alias("n"))
     count = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return (
         cohort.select("profile_id")
@@ -206,13 +211,8 @@ def post_survey_transfers(cohort: DataFrame, movements: DataFrame, cfg: StudyCon
     The whole survey day counts. Legs with a null transfer id of one profile form one group. Ties
     in time go to the smallest movement id; filtering happens before the choice.
     """
-    mv = valid_movements(movements).filter(F.col("profile_id").isNotNull()).select(
-        "profile_id", "transfer_id", "movement_id", "created_ts", "amount"
-    ).alias("m")
-    co = bounded_broadcast(cohort.select("profile_id", "survey_date"), cohort_rows, cfg.broadcast_rows).alias("co")
-    joined = mv.join(
-        co, (F.col("m.profile_id") == F.col("co.profile_id")) & (F.to_date(F.col("m.created_ts")) >= F.col("co.survey_date"))
-    ).select("m.profile_id", "m.transfer_id", "m.movement_id", "m.created_ts", "m.amount")
+    mv = valid_movements(movements).select("profile_id", "transfer_id", "movement_id", "created_ts", "amount")
+    joined = _with_profile(mv, cohort, "survey_date", cfg, cohort_rows).where(F.to_date("created_ts") >= F.col("survey_date"))
     firsts = first_per_key(joined, ["profile_id", "transfer_id"], ["created_ts", "movement_id"], ["created_ts", "amount"])
     return firsts.select("profile_id", "transfer_id", F.to_date("created_ts").alias("transaction_date"), "amount")
 

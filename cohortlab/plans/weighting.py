@@ -10,7 +10,7 @@ from cohortlab.config import StudyConfig
 from cohortlab.operators import glm
 from cohortlab.plans import cohort as C
 from cohortlab.plans import models as M
-from cohortlab.plans.outcomes import profile_rollup
+from cohortlab.plans.outcomes import rolled_up
 from cohortlab.session import persist
 
 #: Terms of the contact model besides the platform.
@@ -28,7 +28,7 @@ def respondent_outcomes(exposure: DataFrame, movements: DataFrame, cfg: StudyCon
     """Prior activity and later transfers per respondent, derived for all of them as for the sampled cohort."""
     prior = C.prior_activity(exposure, movements, cfg)
     later = C.post_survey_transfers(exposure, movements, cfg)
-    return profile_rollup(C.cohort_extract(exposure, prior, later))
+    return rolled_up(exposure, prior, later)
 
 
 def propensity_weighted_effect(exposure: DataFrame, movements: DataFrame, cfg: StudyConfig) -> DataFrame:
