@@ -80,8 +80,8 @@ def population_comparison(
     verified = attempts.filter(F.col("profile_id").isNotNull()).select("profile_id")
     contacted = contacts.select("profile_id").join(verified, "profile_id", "left_semi").withColumn("_c", F.lit(1))
     resp = responses.select("profile_id", "ces_score", "survey_date")
-    movements = valid_since.join(resp.select("profile_id"), "profile_id", "left_semi")
-    totals = transfer_totals(movements).alias("t")
+    # Summed up before they meet their respondent, so a profile with very many movements is one row in the join.
+    totals = transfer_totals(valid_since).alias("t")
     armed = resp.join(contacted, "profile_id", "left").alias("r")
     joined = armed.join(
         totals,

@@ -8,6 +8,7 @@ import pytest
 
 from cohortlab.config import StudyConfig
 from cohortlab.plans import cohort as C
+from cohortlab.plans import population
 from cohortlab.plans.outcomes import profile_rollup, rolled_up
 from cohortlab.sources.schemas import MONEY_MOVEMENTS, SUPPORT_CASES, VERIFICATION_ATTEMPTS
 
@@ -54,3 +55,10 @@ def test_transfers_summed_up_before_the_join_give_the_rollup(exposure, movements
     assert found.dtypes == want.dtypes
     assert sorted(found.collect()) == sorted(want.collect())
     assert {r.profile_id: (r.converted, r.send_count) for r in found.collect()} == {1: (1, 31), 2: (1, 0), 3: (0, 0)}
+
+
+def test_comparison_sums_up_transfers_before_the_join(spark, responses, movements, capsys):
+    contacts = spark.createDataFrame([(1,)], "profile_id long")
+    found = population.population_comparison(responses, contacts, contacts, movements.where("created_ts >= '2025-01-06'"), StudyConfig())
+    assert re.search(r"hashpartitioning\(profile_id#\d+L, transfer_id#\d+L", plan(found, capsys))
+    assert {r.has_kyc_contact: (r.profiles, r.trans_per_profile) for r in found.collect()} == {"has kyc contact": (1, 31.0), "no kyc contact": (2, 0.0)}
