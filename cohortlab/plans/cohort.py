@@ -2,6 +2,9 @@
 
 Each function is DataFrame in, DataFrame out. The profile timeline is
 ``[earlier transfers] -> verification anchor -> [KYC chats] -> survey -> transfers``.
+
+Joins of tables that grow with the sources ask for a merge join: from a small file or a compressed cached table
+Spark would broadcast far more than the file's size, through the driver.
 """
 
 from __future__ import annotations
@@ -110,7 +113,7 @@ def verification_anchor(responses: DataFrame, attempts: DataFrame) -> DataFrame:
         "profile_id", "created_ts"
     )
     r = responses.select("profile_id", "survey_ts").alias("r")
-    a = usable.alias("a")
+    a = usable.hint("merge").alias("a")
     return (
         r.join(a, (F.col("r.profile_id") == F.col("a.profile_id")) & (F.col("a.created_ts") <= F.col("r.survey_ts")))
         .groupBy(F.col("r.profile_id").alias("profile_id"))
@@ -124,7 +127,7 @@ def exposure_contacts(anchored: DataFrame, cases: DataFrame, cfg: StudyConfig) -
     Contacts match when the stored text id equals the profile id written as plain digits, so
     padded or zero-led ids do not match here.
     """
-    kyc = contact_cases(cases, cfg).drop("profile_id").alias("c")
+    kyc = contact_cases(cases, cfg).drop("profile_id").hint("merge").alias("c")
     e = anchored.select("profile_id", "verification_start_ts", "survey_ts").alias("e")
     window = e.join(
         kyc,
@@ -137,13 +140,13 @@ def exposure_contacts(anchored: DataFrame, cases: DataFrame, cfg: StudyConfig) -
 
 def anchored_exposure(responses: DataFrame, attempts: DataFrame, cases: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Anchor each respondent and count exposure contacts in ``[anchor, survey)``."""
-    anchored = responses.join(verification_anchor(responses, attempts), "profile_id")
+    anchored = responses.join(verification_anchor(responses, attempts).hint("merge"), "profile_id")
     contacts = exposure_contacts(anchored, cases, cfg).groupBy("profile_id").agg(
         F.count(F.lit(1)).alias("kyc_contact_count"),
         F.min("created_ts").alias("first_kyc_contact_ts"),
         F.max("created_ts").alias("last_kyc_contact_ts"),
     )
-    out = anchored.join(contacts, "profile_id", "left")
+    out = anchored.join(contacts.hint("merge"), "profile_id", "left")
     count = F.coalesce(F.col("kyc_contact_count"), F.lit(0)).cast("bigint")
     return out.select(
         *RESPONSE_COLUMNS,
@@ -200,7 +203,7 @@ def prior_activity(cohort: DataFrame, movements: DataFrame, cfg: StudyConfig, co
     count = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return (
         cohort.select("profile_id")
-        .join(counts, "profile_id", "left")
+        .join(counts.hint("merge"), "profile_id", "left")
         .select("profile_id", count.alias("pre_verif_txn_count"), flag(count > 0).alias("is_existing_user"))
     )
 
@@ -219,7 +222,7 @@ def post_survey_transfers(cohort: DataFrame, movements: DataFrame, cfg: StudyCon
 
 def cohort_extract(cohort: DataFrame, prior: DataFrame, post: DataFrame) -> DataFrame:
     """The profile-by-post-survey-transfer extract; a profile without transfers keeps one null-padded row."""
-    joined = cohort.join(prior, "profile_id", "left").join(post, "profile_id", "left")
+    joined = cohort.join(prior.hint("merge"), "profile_id", "left").join(post.hint("merge"), "profile_id", "left")
     return joined.select(*EXTRACT_COLUMNS)
 
 

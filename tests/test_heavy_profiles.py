@@ -1,4 +1,4 @@
-"""A profile with very many movements is spread over tasks."""
+"""A profile with very many movements is spread over tasks, and joins don't pass growing tables through the driver."""
 
 import datetime as dt
 import re
@@ -40,6 +40,11 @@ def movements(spark):
     return spark.createDataFrame([*rows, (99, 2, None, DAY, None, True, "standard", DAY)], MONEY_MOVEMENTS)
 
 
+def test_exposure_joins_are_not_broadcast(exposure, capsys):
+    assert exposure.count() == 3
+    assert "Broadcast" not in plan(exposure, capsys)
+
+
 @pytest.mark.parametrize("step", [C.prior_activity, C.post_survey_transfers])
 def test_movements_of_one_profile_meet_it_in_slices(exposure, movements, step, capsys):
     found = step(exposure, movements, StudyConfig())
