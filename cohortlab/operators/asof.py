@@ -49,7 +49,7 @@ def latest_state(
     same = F.col("_span").eqNullSafe(F.col("_s"))
     for i, k in enumerate(keys):
         same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    return _answered(merged.join(carried, same), keys, values)
+    return _answered(merged.join(carried.hint("merge"), same), keys, values)
 
 
 def _answered(merged: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -77,9 +77,9 @@ def smallest_by_hash(pool: DataFrame, hash_col: str, tie_col: str, n: int, group
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.withColumn("_end", F.sum("_size").over(running)).withColumn("_start", F.col("_end") - F.col("_size"))
     offsets = offsets.filter(F.col("_start") < F.lit(n)).select(*keys, "_bucket", "_start", "_end")
-    if not keys:
-        # At most 65,536 rows of three integers: a proven bound, so it is broadcast.
-        offsets = F.broadcast(offsets)
+    # At most 65,536 rows of three integers: a proven bound, so it is broadcast. With groups it has none, and left
+    # to itself Spark would broadcast a pool that is repeated per group, by its size before that.
+    offsets = offsets.hint("merge") if keys else F.broadcast(offsets)
     placed = bucketed.join(offsets, [*keys, "_bucket"])
     whole = placed.filter(F.col("_end") <= F.lit(n))
     edge = placed.filter(F.col("_end") > F.lit(n))

@@ -1,4 +1,7 @@
-"""What profiles do around their verification: routes to a transfer, transfers week by week, topics of their chats."""
+"""What profiles do around their verification: routes to a transfer, transfers week by week, topics of their chats.
+
+Joins of tables that grow with the sources ask for a merge join (see ``cohort``).
+"""
 
 from __future__ import annotations
 
@@ -33,8 +36,8 @@ def profile_routes(attempts: DataFrame, responses: DataFrame, cases: DataFrame,
     for step, rows in enumerate(kinds):
         rows = rows.withColumn("step", F.lit(step))
         events = rows if events is None else events.union(rows)
-    profiles = started.join(sent, "profile_id", "left")
-    events = events.distinct().join(profiles, "profile_id").where("at >= started and (sent is null or at <= sent)")
+    profiles = started.join(sent.hint("merge"), "profile_id", "left")
+    events = events.distinct().join(profiles.hint("merge"), "profile_id").where("at >= started and (sent is null or at <= sent)")
 
     # Repeats go within each day first, so that few rows are left of a profile with very many events.
     for keys in (["profile_id", F.to_date("at")], ["profile_id"]):
@@ -75,7 +78,7 @@ def transfer_event_study(exposure: DataFrame, movements: DataFrame, cfg: StudyCo
     # One entry per week with a movement; a movement without transfer id only tells the tenure.
     active = weekly.groupBy("profile_id").agg(F.min("first_at").alias("first_at"), F.collect_list(F.struct("week", "n")).alias("weeks"))
     covered = movements.agg(F.min("created_ts").alias("_begin"), F.max("created_ts").alias("_end"))
-    profiles = exposure.select("profile_id", "had_kyc_contact", "verification_start_ts").join(active, "profile_id", "left")
+    profiles = exposure.select("profile_id", "had_kyc_contact", "verification_start_ts").join(active.hint("merge"), "profile_id", "left")
     # One row: the time that the movements cover.
     profiles = profiles.join(F.broadcast(covered)).select(
         "had_kyc_contact",
@@ -106,13 +109,13 @@ def contact_topic_outcomes(exposure: DataFrame, cases: DataFrame, movements: Dat
     count once per topic. Converted are those with a valid movement on or after the survey day.
     """
     latest = valid_movements(movements).groupBy("profile_id").agg(F.to_date(F.max("created_ts")).alias("_latest"))
-    outcomes = exposure.join(latest, "profile_id", "left").select(
+    outcomes = exposure.join(latest.hint("merge"), "profile_id", "left").select(
         "profile_id", "ces_score", "had_kyc_contact", flag(F.col("_latest") >= F.col("survey_date")).alias("_converted")
     )
     usual = outcomes.where("had_kyc_contact = 0").agg(F.avg("ces_score").alias("_score"), F.avg("_converted").alias("_rate"))
     topic = ["tier_three", "contains_virtual_agent"]
     contacts = exposure_contacts(exposure, cases, cfg).groupBy("profile_id", *topic).agg(F.count("*").alias("n"))
-    topics = contacts.join(outcomes, "profile_id").groupBy(*topic).agg(
+    topics = contacts.join(outcomes.hint("merge"), "profile_id").groupBy(*topic).agg(
         F.sum("n").alias("contacts"), F.count("*").alias("respondents"), F.avg("ces_score").alias("mean_score"), F.avg("_converted").alias("rate")
     )
     # One row: the respondents without a chat.

@@ -60,7 +60,7 @@ def rolled_up(cohort: DataFrame, prior: DataFrame, post: DataFrame) -> DataFrame
     Transfers are summed up before they meet their profile, so one with very many of them is one row in the join.
     """
     sums = post.groupBy("profile_id").agg(*_transfer_sums())
-    return _outcomes(cohort.join(prior, "profile_id", "left").join(sums, "profile_id", "left"))
+    return _outcomes(cohort.join(prior.hint("merge"), "profile_id", "left").join(sums.hint("merge"), "profile_id", "left"))
 
 
 def _outcomes(rolled: DataFrame) -> DataFrame:

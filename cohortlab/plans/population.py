@@ -1,4 +1,7 @@
-"""Whole-population tables: source audits, the unsampled comparison, movement totals and sketches."""
+"""Whole-population tables: source audits, the unsampled comparison, movement totals and sketches.
+
+Joins of tables that grow with the sources ask for a merge join (see ``cohort``).
+"""
 
 from __future__ import annotations
 
@@ -36,7 +39,7 @@ def verification_span(attempts: DataFrame) -> DataFrame:
 def contact_summary_since_cutoff(responses: DataFrame, kyc_cases: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Exposure contacts from the cutoff up to each respondent's survey, matched on the integer id."""
     r = responses.select("profile_id", "survey_ts").alias("r")
-    c = kyc_cases.filter(F.col("profile_id").isNotNull()).select("profile_id", "created_ts").alias("c")
+    c = kyc_cases.filter(F.col("profile_id").isNotNull()).select("profile_id", "created_ts").hint("merge").alias("c")
     joined = r.join(
         c,
         (F.col("c.profile_id") == F.col("r.profile_id"))
@@ -63,7 +66,7 @@ def case_key_mismatches(kyc_cases: DataFrame, responses: DataFrame) -> DataFrame
     """Exposure cases that reach a respondent only when the text id is read as an integer."""
     return (
         kyc_cases.filter(F.col("profile_id").isNotNull() & (F.col("profile_text") != F.col("profile_id").cast("string")))
-        .join(responses.select("profile_id"), "profile_id", "left_semi")
+        .join(responses.select("profile_id").hint("merge"), "profile_id", "left_semi")
         .select("case_id", "profile_text", "profile_id", "created_ts")
     )
 
@@ -78,11 +81,11 @@ def population_comparison(
     cutoff falls on or after the survey day; otherwise the respondent still counts as a profile.
     """
     verified = attempts.filter(F.col("profile_id").isNotNull()).select("profile_id")
-    contacted = contacts.select("profile_id").join(verified, "profile_id", "left_semi").withColumn("_c", F.lit(1))
+    contacted = contacts.select("profile_id").join(verified.hint("merge"), "profile_id", "left_semi").withColumn("_c", F.lit(1))
     resp = responses.select("profile_id", "ces_score", "survey_date")
     # Summed up before they meet their respondent, so a profile with very many movements is one row in the join.
-    totals = transfer_totals(valid_since).alias("t")
-    armed = resp.join(contacted, "profile_id", "left").alias("r")
+    totals = transfer_totals(valid_since).hint("merge").alias("t")
+    armed = resp.join(contacted.hint("merge"), "profile_id", "left").alias("r")
     joined = armed.join(
         totals,
         (F.col("t.profile_id") == F.col("r.profile_id")) & (F.col("t.first_transaction_date") >= F.col("r.survey_date")),
@@ -127,7 +130,7 @@ def existing_user_share(anchored: DataFrame, movements: DataFrame) -> DataFrame:
     """Share of anchored respondents (before sampling) with a valid movement before their anchor."""
     # Each profile's earliest movement settles the question, so a heavy profile is one row in the join.
     earliest = C.valid_movements(movements).groupBy("profile_id").agg(F.min("created_ts").alias("_first"))
-    flagged = anchored.select("profile_id", "had_kyc_contact", "verification_start_ts").join(earliest, "profile_id", "left")
+    flagged = anchored.select("profile_id", "had_kyc_contact", "verification_start_ts").join(earliest.hint("merge"), "profile_id", "left")
     flagged = flagged.withColumn("_e", F.when(F.col("_first") < F.col("verification_start_ts"), 1))
     per_arm = flagged.groupBy(F.col("had_kyc_contact").cast("string").alias("arm")).agg(
         F.count(F.lit(1)).alias("anchored"), F.count("_e").alias("existing")
@@ -223,7 +226,7 @@ def control_seed_sensitivity(anchored: DataFrame, movements: DataFrame, cfg: Stu
     drawn = smallest_by_hash(keyed, "_draw", "profile_id", n, groups=["seed"])
     post = C.post_survey_transfers(pool, movements, cfg)
     outcomes = post.groupBy("profile_id").agg(F.count_distinct("transfer_id").alias("_k")).withColumn("_conv", F.lit(1))
-    joined = drawn.join(outcomes, "profile_id", "left")
+    joined = drawn.join(outcomes.hint("merge"), "profile_id", "left")
     return joined.groupBy("seed").agg(
         F.count(F.lit(1)).alias("controls"),
         F.avg("ces_score").alias("mean_score"),

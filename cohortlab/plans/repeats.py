@@ -30,7 +30,7 @@ def transfer_ordinals(extract: DataFrame) -> DataFrame:
         "profile_id", "transaction_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     same_day = Window.partitionBy("profile_id", "transaction_date").orderBy(F.col("transfer_id").asc_nulls_last())
-    return dated.join(offsets, ["profile_id", "transaction_date"]).select(
+    return dated.join(offsets.hint("merge"), ["profile_id", "transaction_date"]).select(
         "profile_id",
         "transfer_id",
         "transaction_date",

@@ -349,7 +349,7 @@ class Study:
     @cached_property
     def model_sample(self) -> DataFrame:
         """Converters with their capped follow-on outcomes, the sample of every follow-on model."""
-        return persist(self.converters.join(self.winsorized_followon, "profile_id"))
+        return persist(self.converters.join(self.winsorized_followon.hint("merge"), "profile_id"))
 
     def _fit(self, key: str, sample: DataFrame, y: str, spec: M.Spec, family: str):
         fits = self.__dict__.setdefault("_fits", {})

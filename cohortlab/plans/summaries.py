@@ -293,7 +293,7 @@ def time_to_first_transfer_summary(converters: DataFrame) -> DataFrame:
 
 
 def repeat_rate_by_arm(converters: DataFrame, second: DataFrame) -> DataFrame:
-    flagged = converters.join(second.select("profile_id").withColumn("_r", F.lit(1)), "profile_id", "left")
+    flagged = converters.join(second.select("profile_id").withColumn("_r", F.lit(1)).hint("merge"), "profile_id", "left")
     return (
         flagged.groupBy("had_kyc_contact")
         .agg(F.count(F.lit(1)).alias("converters"), F.count("_r").alias("repeaters"))

@@ -43,7 +43,7 @@ def propensity_weighted_effect(exposure: DataFrame, movements: DataFrame, cfg: S
     try:
         model = M.design(people, "had_kyc_contact", M.Spec(COVARIATES))
         fit = model.fit("logit", cfg.local_design_rows)
-        rows = glm.with_predictor(model.table, fit, model.levels).join(people.select("profile_id", *OUTCOMES), "profile_id")
+        rows = glm.with_predictor(model.table, fit, model.levels).join(people.select("profile_id", *OUTCOMES).hint("merge"), "profile_id")
         measures = [*OUTCOMES, *model.terms[1:]]
         # Sums per platform give the counts of its own term and add up to the means of the others.
         contacted, control = F.col("y") == 1, F.col("y") == 0

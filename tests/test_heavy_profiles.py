@@ -8,7 +8,7 @@ import pytest
 
 from cohortlab.config import StudyConfig
 from cohortlab.plans import cohort as C
-from cohortlab.plans import population
+from cohortlab.plans import population, repeats
 from cohortlab.plans.outcomes import profile_rollup, rolled_up
 from cohortlab.sources.schemas import MONEY_MOVEMENTS, SUPPORT_CASES, VERIFICATION_ATTEMPTS
 
@@ -67,3 +67,12 @@ def test_comparison_sums_up_transfers_before_the_join(spark, responses, movement
     found = population.population_comparison(responses, contacts, contacts, movements.where("created_ts >= '2025-01-06'"), StudyConfig())
     assert re.search(r"hashpartitioning\(profile_id#\d+L, transfer_id#\d+L", plan(found, capsys))
     assert {r.has_kyc_contact: (r.profiles, r.trans_per_profile) for r in found.collect()} == {"has kyc contact": (1, 31.0), "no kyc contact": (2, 0.0)}
+
+
+def test_tables_of_all_profiles_are_not_broadcast(exposure, movements, capsys):
+    cfg = StudyConfig()
+    tables = exposure, C.prior_activity(exposure, movements, cfg), C.post_survey_transfers(exposure, movements, cfg)
+    ordinals = repeats.transfer_ordinals(C.cohort_extract(*tables))
+    for found, rows in ((population.existing_user_share(exposure, movements), 2), (ordinals, 32), (rolled_up(*tables), 3)):
+        assert len(found.collect()) == rows
+        assert "Broadcast" not in plan(found, capsys)

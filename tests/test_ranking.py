@@ -37,6 +37,14 @@ def test_smallest_by_hash_per_group(spark):
         assert got == _brute_sample(range(200), s, 50)
 
 
+def test_smallest_by_hash_never_broadcasts_a_pool_repeated_per_group(spark, capsys):
+    pool = spark.range(200).withColumn("seed", F.explode(F.array(F.lit(1), F.lit(2))))
+    drawn = smallest_by_hash(pool.withColumn("_h", md5_order_key(F.col("seed"), F.col("id"))), "_h", "id", 50, groups=["seed"])
+    assert sorted(r["id"] for r in drawn.collect() if r["seed"] == 2) == _brute_sample(range(200), 2, 50)
+    drawn.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_first_per_key_breaks_ties_and_puts_nulls_last(spark):
     rows = [(1, 5, 2, "b"), (1, 5, 1, "a"), (1, None, 0, "z"), (2, None, 3, "n"), (3, 1, 9, "x"), (3, 1, 9, "x")]
     df = spark.createDataFrame(rows, "k int, t int, id int, v string")
